@@ -8,7 +8,7 @@ result is the same whether or not the session runs in ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The marker the catalogue exports use for a missing value: backslash, capital N.
@@ -72,3 +72,49 @@ def split_list(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(present(c), F.split(c, ",", -1))
+
+
+# --- the same readers, for tables that may already be typed ---------------------------
+#
+# Analyses accept either raw (all-text) tables or tables typed by
+# ``marquee.sources.catalog.type_table``. These pick the right reading from the
+# DataFrame's schema, so a typed column is used as it is.
+
+
+def _field_type(df: DataFrame, name: str) -> str:
+    return df.schema[name].dataType.simpleString()
+
+
+def int_of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as an integer."""
+    if _field_type(df, name) == "string":
+        return text_int(name)
+    return F.col(name).cast("int")
+
+
+def rating_of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a rating number (double)."""
+    if _field_type(df, name) == "string":
+        return rating_number(name)
+    return F.col(name).cast("double")
+
+
+def rating_text_of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as rating text, missing as null."""
+    if _field_type(df, name) == "string":
+        return nullify(name)
+    return F.col(name).cast("string")
+
+
+def list_of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a list of text items (null when missing)."""
+    if _field_type(df, name) == "string":
+        return split_list(name)
+    return F.col(name)
+
+
+def known(df: DataFrame, name: str) -> Column:
+    """True where column ``name`` of ``df`` holds a value (not null, not the missing marker)."""
+    if _field_type(df, name) == "string":
+        return present(name)
+    return F.col(name).isNotNull()

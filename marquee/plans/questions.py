@@ -1,7 +1,7 @@
 """The eight catalogue questions and their variants.
 
-All work on raw (all-text) tables and read numbers leniently, so results do not
-depend on the session's ANSI setting. Every cut-off has a total tie-break, so
+All accept raw (all-text) tables or typed ones, and read numbers leniently, so
+results do not depend on the session's ANSI setting. Every cut-off has a total tie-break, so
 each answer is repeatable.
 """
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from marquee.functions.values import (
     MISSING,
     decade_label,
-    nullify,
-    present,
-    rating_number,
-    split_list,
-    text_int,
+    int_of,
+    known,
+    list_of,
+    rating_of,
+    rating_text_of,
 )
 from marquee.operators.ranking import top_k_per_group, top_n
 from marquee.sources.catalog import read_table
@@ -35,15 +35,17 @@ def titles_in_region(akas: DataFrame, region: str = "UA") -> DataFrame:
 
 def people_born_between(people: DataFrame, first: int = 1801, last: int = 1900) -> DataFrame:
     """Names of everyone born in [first, last]; two people with one name give two rows."""
-    year = text_int("birthYear")
-    return people.where(present("birthYear") & year.between(first, last)).select("primaryName")
+    year = int_of(people, "birthYear")
+    return people.where(known(people, "birthYear") & year.between(first, last)).select("primaryName")
 
 
 def long_titles(titles: DataFrame, over_minutes: int = 120, title_type: str = "movie") -> DataFrame:
     """Display titles of ``title_type`` titles running strictly longer than ``over_minutes``."""
-    runtime = text_int("runtimeMinutes")
+    runtime = int_of(titles, "runtimeMinutes")
     return titles.where(
-        (F.col("titleType") == F.lit(title_type)) & present("runtimeMinutes") & (runtime > over_minutes)
+        (F.col("titleType") == F.lit(title_type))
+        & known(titles, "runtimeMinutes")
+        & (runtime > over_minutes)
     ).select("primaryTitle")
 
 
@@ -58,7 +60,7 @@ def cast_roles(
     Credits are filtered before either join, so only acting credits are shuffled.
     Copies of a credit row give copies of the answer row.
     """
-    acting = credits.where(F.col("category").isin(*categories) & present("characters")).select(
+    acting = credits.where(F.col("category").isin(*categories) & known(credits, "characters")).select(
         "tconst", "nconst", "characters"
     )
     return (
@@ -76,8 +78,8 @@ def adult_titles_by_region(
     With ``distinct_titles`` a title counts once per region however many names it
     has there. Region text is exact, so 'ua' and 'UA' are different regions.
     """
-    adult = titles.where(present("isAdult") & (text_int("isAdult") == 1)).select("tconst")
-    names = akas.where(present("region")).select("titleId", "region")
+    adult = titles.where(known(titles, "isAdult") & (int_of(titles, "isAdult") == 1)).select("tconst")
+    names = akas.where(known(akas, "region")).select("titleId", "region")
     joined = names.join(adult, names.titleId == adult.tconst)
     total = F.countDistinct("titleId") if distinct_titles else F.count(F.lit(1))
     counts = joined.groupBy("region").agg(total.alias("total"))
@@ -95,7 +97,7 @@ def series_by_episodes(
     number of episodes is one row by the time it is joined.
     """
     per_parent = (
-        episodes.where(present("parentTconst"))
+        episodes.where(known(episodes, "parentTconst"))
         .groupBy("parentTconst")
         .agg(F.count(F.lit(1)).alias("episodes"))
     )
@@ -126,8 +128,8 @@ def _rated_titles(titles: DataFrame, ratings: DataFrame, extra: Sequence[str] =
     """Titles joined to their ratings, with the rating as a number and as stored text."""
     rated = ratings.select(
         "tconst",
-        nullify("averageRating").alias("rating_text"),
-        rating_number("averageRating").alias("rating"),
+        rating_text_of(ratings, "averageRating").alias("rating_text"),
+        rating_of(ratings, "averageRating").alias("rating"),
         *extra,
     )
     return titles.join(rated, "tconst")
@@ -150,7 +152,7 @@ def top_rated_by_decade(
     ``rating_order="text"`` ranks ratings as text, the way an untyped export sorts.
     Rows come ordered by decade descending (null last), then rank.
     """
-    base = titles.select("tconst", "primaryTitle", text_int("startYear").alias("year"))
+    base = titles.select("tconst", "primaryTitle", int_of(titles, "startYear").alias("year"))
     if not keep_unknown:
         base = base.where(F.col("year").isNotNull())
     rated = _rated_titles(base, ratings).withColumn("decade", decade_label("year"))
@@ -165,9 +167,9 @@ def top_rated_by_decade(
 
 def title_genre_items(titles: DataFrame) -> DataFrame:
     """Titles with one row per genre item occurrence; missing lists and '\\N' items give none."""
-    return titles.select(
-        "*", F.explode(split_list("genres")).alias("genre")
-    ).where(F.col("genre") != F.lit(MISSING))
+    return titles.select("*", F.explode(list_of(titles, "genres")).alias("genre")).where(
+        F.col("genre") != F.lit(MISSING)
+    )
 
 
 def top_rated_by_genre(
@@ -183,7 +185,8 @@ def top_rated_by_genre(
     the vote count is part of the output. Rows come ordered by genre descending,
     then rank.
     """
-    extra = [text_int("numVotes").cast("long").alias("numVotes")] if min_votes is not None else []
+    votes = int_of(ratings, "numVotes").cast("long").alias("numVotes")
+    extra = [votes] if min_votes is not None else []
     rated = _rated_titles(titles.select("tconst", "primaryTitle", "genres"), ratings, extra)
     if min_votes is not None:
         rated = rated.where(F.col("numVotes") >= F.lit(min_votes))
@@ -199,7 +202,7 @@ def top_rated_by_genre(
 def top_rated_by_genre_decade(titles: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-rated titles for each (genre, decade); unknown years are left out."""
     base = titles.select(
-        "tconst", "primaryTitle", "genres", text_int("startYear").alias("year")
+        "tconst", "primaryTitle", "genres", int_of(titles, "startYear").alias("year")
     ).where(F.col("year").isNotNull())
     items = title_genre_items(_rated_titles(base, ratings)).withColumn("decade", decade_label("year"))
     ranked = top_k_per_group(
