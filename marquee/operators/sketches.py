@@ -1,0 +1,49 @@
+"""Bounded-memory summaries.
+
+``heavy_hitters`` is a mergeable Misra-Gries summary. Each task summarises its
+partition in at most ``capacity`` counters, folding in whole Arrow batches at a
+time (batch counts are added, then every counter is lowered by the
+(capacity+1)-th largest, and counters at or below zero are dropped). Partition
+summaries are then added together by key. Every estimate is at most the true
+count and at least the true count minus N/(capacity+1), N being the rows
+summarised, so any key with a count above that bound is found.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def misra_gries(batches: Iterator[pd.Series], capacity: int) -> pd.Series:
+    """Misra-Gries summary (key -> lower-bound count) of a stream of value batches."""
+    counts = pd.Series(dtype="int64")
+    for batch in batches:
+        batch = batch.dropna()
+        if batch.empty:
+            continue
+        counts = _reduce(counts.add(batch.value_counts(), fill_value=0).astype("int64"), capacity)
+    return counts
+
+
+def heavy_hitters(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Per key of ``column``: a lower bound ``estimate`` of its row count, within
+    N/(capacity+1) of the truth; keys with small counts may be absent."""
+
+    def summarise(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = misra_gries((pdf[column] for pdf in it), capacity)
+        yield pd.DataFrame({"key": counts.index.astype(str), "estimate": counts.values.astype("int64")})
+
+    partial = df.select(F.col(column)).mapInPandas(summarise, "key string, estimate bigint")
+    return partial.groupBy("key").agg(F.sum("estimate").alias("estimate"))
