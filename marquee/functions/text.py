@@ -42,5 +42,5 @@ def title_form(titles: pd.Series) -> pd.Series:
 def word_set(c: Column | str) -> Column:
     """The distinct words of a text lower-cased and split at white space."""
     c = F.col(c) if isinstance(c, str) else c
-    words = F.split(F.trim(F.regexp_replace(F.lower(c), r"\s+", " ")), " ")
+    words = F.split(F.lower(c), r"(?U)\s+")
     return F.array_distinct(F.filter(words, lambda w: w != F.lit("")))

@@ -119,3 +119,71 @@ def test_people_connected_components(spark, odd):
     expected = {p: (c, sizes[c]) for p, c in comp.items()}
     got = {r.nconst: (r.component, r.size) for r in network.people_connected_components_job(spark, odd).collect()}
     assert got == expected
+
+
+def test_collaboration_rank(spark, odd):
+    import numpy as np
+
+    by_person, by_title = _bipartite(odd)
+    nbrs = defaultdict(set)
+    for members in by_title.values():
+        for a in members:
+            nbrs[a] |= members - {a}
+    nodes = sorted(p for p, ns in nbrs.items() if ns)
+    index = {p: i for i, p in enumerate(nodes)}
+    n = len(nodes)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(500):
+        new = np.full(n, 0.15 / n)
+        for p in nodes:
+            share = 0.85 * rank[index[p]] / len(nbrs[p])
+            for q in nbrs[p]:
+                new[index[q]] += share
+        if np.abs(new - rank).sum() < 1e-14:
+            rank = new
+            break
+        rank = new
+    got = {r.nconst: r.rank for r in network.collaboration_rank_job(spark, odd).collect()}
+    assert set(got) == set(nodes)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for p in nodes:
+        assert abs(got[p] - rank[index[p]]) < 1e-9
+
+
+def test_similar_titles_exact(spark, odd):
+    from marquee.plans import similarity
+    from marquee.sources.catalog import read_table
+
+    rows = _rows(odd, "title_basics", "tconst, primaryTitle")
+    sets = [(t, frozenset(p.lower().split())) for t, p in rows]
+    sets = [(t, s) for t, s in sets if len(s) >= 3]
+    for threshold in (0.8, 0.5):
+        expected = {}
+        for i, (ta, sa) in enumerate(sets):
+            for tb, sb in sets[i + 1:]:
+                sim = len(sa & sb) / len(sa | sb)
+                if sim >= threshold:
+                    expected[tuple(sorted((ta, tb)))] = sim
+        got = similarity.similar_titles(read_table(spark, odd, "title_basics"), threshold=threshold).collect()
+        got = {(r.tconst_a, r.tconst_b): r.similarity for r in got}
+        assert set(got) == set(expected)
+        assert all(abs(got[k] - v) < 1e-12 for k, v in expected.items())
+
+
+def test_similar_titles_identical_and_near(spark):
+    from marquee.plans import similarity
+
+    rows = [
+        ("t1", "The Long Night Road"),
+        ("t2", "the long  night road"),
+        ("t3", "The Long Night Road Home"),
+        ("t4", "Long Night"),
+        ("t5", "A Quiet Small Harbour"),
+        ("t6", "THE LONG NIGHT ROAD"),
+    ]
+    df = spark.createDataFrame(rows, "tconst string, primaryTitle string")
+    got = {(r.tconst_a, r.tconst_b): r.similarity for r in similarity.similar_titles(df).collect()}
+    assert got == {
+        ("t1", "t2"): 1.0, ("t1", "t6"): 1.0, ("t2", "t6"): 1.0,
+        ("t1", "t3"): 0.8, ("t2", "t3"): 0.8, ("t3", "t6"): 0.8,
+    }
