@@ -131,7 +131,8 @@ def partitioned_title_export(spark: SparkSession, titles: DataFrame, path: str)
         .partitionBy("titleType", "decade")
         .parquet(path)
     )
-    back = spark.read.parquet(path)
+    # Declaring the schema keeps partition values as text instead of inferring types.
+    back = spark.read.schema(typed.schema).parquet(path)
     return back.groupBy("titleType", "decade").agg(F.count(F.lit(1)).alias("rows"))
 
 

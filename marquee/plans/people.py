@@ -119,9 +119,9 @@ def character_names(credits: DataFrame) -> DataFrame:
             F.from_json("characters", "array<string>"),
         ).alias("names"),
     )
-    return parsed.select(
-        "tconst", "ordering", F.posexplode("names").alias("pos", "character")
-    ).where(F.col("character").isNotNull())
+    # A null element means the array is not an array of strings.
+    strings_only = parsed.where(F.forall("names", lambda x: x.isNotNull()))
+    return strings_only.select("tconst", "ordering", F.posexplode("names").alias("pos", "character"))
 
 
 def most_played_characters(

@@ -187,3 +187,23 @@ def test_similar_titles_identical_and_near(spark):
         ("t1", "t2"): 1.0, ("t1", "t6"): 1.0, ("t2", "t6"): 1.0,
         ("t1", "t3"): 0.8, ("t2", "t3"): 0.8, ("t3", "t6"): 0.8,
     }
+
+
+def test_character_names_reject_non_string_arrays(spark):
+    from marquee.plans import people
+
+    # Invented credits with well-formed and malformed character lists.
+    rows = [
+        ("t1", "1", '["Kit","Lou \\"Ace\\""]'),
+        ("t1", "1", '["Kit","Lou \\"Ace\\""]'),
+        ("t2", "1", "[1, 2]"),
+        ("t3", "1", '["a", null]'),
+        ("t4", "1", "\\N"),
+        ("t5", "1", None),
+        ("t6", "1", "[]"),
+        ("t7", "1", '{"a": "b"}'),
+        ("t8", "2", '[" spaced "]'),
+    ]
+    df = spark.createDataFrame(rows, "tconst string, ordering string, characters string")
+    got = sorted(tuple(r) for r in people.character_names(df).collect())
+    assert got == [("t1", "1", 0, "Kit"), ("t1", "1", 1, 'Lou "Ace"'), ("t8", "2", 0, " spaced ")]
