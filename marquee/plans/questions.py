@@ -185,8 +185,7 @@ def top_rated_by_genre(
     the vote count is part of the output. Rows come ordered by genre descending,
     then rank.
     """
-    votes = int_of(ratings, "numVotes").cast("long").alias("numVotes")
-    extra = [votes] if min_votes is not None else []
+    extra = [] if min_votes is None else [int_of(ratings, "numVotes").cast("long").alias("numVotes")]
     rated = _rated_titles(titles.select("tconst", "primaryTitle", "genres"), ratings, extra)
     if min_votes is not None:
         rated = rated.where(F.col("numVotes") >= F.lit(min_votes))

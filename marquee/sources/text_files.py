@@ -70,11 +70,24 @@ def write_tsv(df: DataFrame, path: str, **options: str) -> None:
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
+def csv_options(columns: int, **options: str) -> dict[str, str]:
+    """The comma-separated format for a result with ``columns`` columns.
+
+    A one-column row holding null would be written as a blank line, which readers
+    skip; one-column results therefore write null as the missing marker.
+    """
+    base = dict(CSV_OPTIONS)
+    if columns == 1:
+        base["nullValue"] = MISSING
+    return {**base, **options}
+
+
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Replace the folder ``path`` with ``df`` as comma-separated part files."""
-    df.write.mode("overwrite").options(**{**CSV_OPTIONS, **options}).csv(path)
+    df.write.mode("overwrite").options(**csv_options(len(df.columns), **options)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with the same options and a declared schema."""
-    return spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema).csv(path)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return spark.read.options(**csv_options(len(struct.fields), **options)).schema(struct).csv(path)

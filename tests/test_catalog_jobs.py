@@ -126,3 +126,9 @@ def test_top_rated_same_on_typed_tables(spark, data_root):
         type_table("title_basics", titles), type_table("title_ratings", ratings)
     ).collect()
     assert raw == typed
+
+
+def test_one_column_null_survives_csv(spark, tmp_folder):
+    df = spark.createDataFrame([("a",), (None,), ("b c",)], "title string")
+    back = cj.csv_round_trip(spark, df, os.path.join(tmp_folder, "one"))
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
