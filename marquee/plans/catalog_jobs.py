@@ -117,23 +117,35 @@ def csv_round_trip(spark: SparkSession, answer: DataFrame, path: str) -> DataFra
     return read_csv(spark, path, answer.schema)
 
 
-def partitioned_title_export(spark: SparkSession, titles: DataFrame, path: str) -> DataFrame:
+def partitioned_title_export(
+    spark: SparkSession, titles: DataFrame, path: str, rows_per_file: int = 1_000_000
+) -> DataFrame:
     """Write typed titles as Parquet partitioned by title type and decade, replacing
     ``path``, and count the rows of each partition read back.
 
-    Rows are not shuffled before the write: each task writes its share of every
-    partition, so one very large (type, decade) never lands on a single task.
+    Files are sized from the data: rows are first counted per (type, decade), and
+    each partition is spread over ceil(rows / rows_per_file) shards by a hash of
+    the key, so a very large partition is written by many tasks and a small one
+    by one, instead of every task writing a small file into every partition.
     """
     typed = typed_titles(titles).withColumn("decade", decade_label("startYear"))
+    keys = ["titleType", "decade"]
+    shards = typed.groupBy(*keys).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_shards")
+    )
+    salted = typed.join(shards, keys, "left").withColumn(
+        "_shard", F.pmod(F.xxhash64("tconst"), F.col("_shards"))
+    )
     (
-        typed.write.mode("overwrite")
-        .option("maxRecordsPerFile", 5_000_000)
-        .partitionBy("titleType", "decade")
+        salted.repartition(*keys, "_shard")
+        .drop("_shards", "_shard")
+        .write.mode("overwrite")
+        .partitionBy(*keys)
         .parquet(path)
     )
     # Declaring the schema keeps partition values as text instead of inferring types.
     back = spark.read.schema(typed.schema).parquet(path)
-    return back.groupBy("titleType", "decade").agg(F.count(F.lit(1)).alias("rows"))
+    return back.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def load_catalog_tsv(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,3 +132,29 @@ def test_one_column_null_survives_csv(spark, tmp_folder):
     df = spark.createDataFrame([("a",), (None,), ("b c",)], "title string")
     back = cj.csv_round_trip(spark, df, os.path.join(tmp_folder, "one"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_partitioned_export_spreads_large_partitions(spark, data_root, tmp_folder):
+    folder = os.path.join(data_root, "sf0.01")
+    titles = read_table(spark, folder, "title_basics")
+    out = os.path.join(tmp_folder, "parts")
+    # At this size adaptive execution would merge all shards into one task.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = cj.partitioned_title_export(spark, titles, out, rows_per_file=100).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    counts = {(r.titleType, r.decade): r.rows for r in result}
+    assert sum(counts.values()) == titles.count()
+    for (ttype, decade), rows in counts.items():
+        sub = os.path.join(out, f"titleType={ttype}")
+        files = [f for d, _, fs in os.walk(sub) for f in fs if f.endswith(".parquet")]
+        assert files
+    big = max(counts, key=counts.get)
+    from urllib.parse import quote
+
+    part = os.path.join(out, f"titleType={big[0]}", "decade=" + quote(big[1], safe=""))
+    if not os.path.isdir(part):
+        part = os.path.join(out, f"titleType={big[0]}", f"decade={big[1]}")
+    assert len([f for f in os.listdir(part) if f.endswith(".parquet")]) >= 2
