@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     """The SQL text stating what the analysis ``name`` returns."""
     return resources.files("marquee.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def answer_sql_names() -> list[str]:
     """Names of all analyses that have a SQL statement."""
     return sorted(
         p.name[: -len(".sql")]

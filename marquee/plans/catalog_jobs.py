@@ -74,15 +74,23 @@ def unreadable_counts(name: str, raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_typed_catalog(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def stage_typed_catalog(
+    tables: Mapping[str, DataFrame], out_dir: str, min_partitions: int | None = None
+) -> DataFrame:
     """Write each table typed to ``<out_dir>/<table>`` as Parquet and report, per typed
     column, how many values were present and how many of those could not be read.
 
-    Every row is kept, copies included; only the values change.
+    Every row is kept, copies included; only the values change. A table read in
+    fewer than ``min_partitions`` partitions (a single gzipped export is read by
+    one task) is spread round-robin first, so typing and writing run in parallel
+    and later scans of the Parquet copy are split.
     """
     reports = []
     for name, raw in tables.items():
-        type_table(name, raw).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        typed = type_table(name, raw)
+        if min_partitions and raw.rdd.getNumPartitions() < min_partitions:
+            typed = typed.repartition(min_partitions)
+        typed.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         report = unreadable_counts(name, raw)
         if report is not None:
             reports.append(report)

@@ -8,7 +8,7 @@ import pytest
 
 from marquee.plans import catalog_jobs as cj
 from marquee.plans import questions
-from marquee.plans.reference_sql import reference_sql
+from marquee.plans.answer_sql import answer_sql
 from marquee.sources.catalog import load_catalog, read_table
 from tests.oracle import assert_same, duckdb_rows
 
@@ -28,7 +28,7 @@ ORACLE_JOBS = {
 def test_matches_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     job, ordered = ORACLE_JOBS[name]
-    assert assert_same(job(spark, folder), folder, reference_sql(name), ordered=ordered) > 0
+    assert assert_same(job(spark, folder), folder, answer_sql(name), ordered=ordered) > 0
 
 
 def test_typed_titles_values(spark, data_root):
@@ -98,7 +98,7 @@ def test_exports_count_what_they_wrote(spark, data_root, tmp_folder):
     result = {r.output: r.rows for r in cj.export_all_results(spark, folder, tmp_folder).collect()}
     assert sorted(result) == sorted(cj.CATALOG_QUESTIONS)
     for name in cj.CATALOG_QUESTIONS:
-        _, expected = duckdb_rows(folder, reference_sql(name))
+        _, expected = duckdb_rows(folder, answer_sql(name))
         assert result[name] == len(expected), name
         assert os.path.isdir(os.path.join(tmp_folder, name))
     again = {r.output: r.rows for r in cj.export_all_results(spark, folder, tmp_folder).collect()}
@@ -110,7 +110,7 @@ def test_subset_export_opens_four_tables(spark, data_root, tmp_folder):
     result = {r.output: r.rows for r in cj.export_subset_results(spark, folder, tmp_folder).collect()}
     assert set(result) == {"people_born_between", "cast_roles", "top_rated_by_known_decade"}
     for name, n in result.items():
-        _, expected = duckdb_rows(folder, reference_sql(name))
+        _, expected = duckdb_rows(folder, answer_sql(name))
         assert n == len(expected)
     assert set(cj.SUBSET_TABLES) == {"name_basics", "title_basics", "title_principals", "title_ratings"}
 
