@@ -118,3 +118,9 @@ def known(df: DataFrame, name: str) -> Column:
     if _field_type(df, name) == "string":
         return present(name)
     return F.col(name).isNotNull()
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    ts = _col(ts)
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
