@@ -80,7 +80,9 @@ def rating_regression(titles: DataFrame, ratings: DataFrame, reg_param: float =
         inputCols=["f_type_vec", "f_adult", "f_year_i", "f_runtime_i", "f_runtime_missing", "f_genre_vec", "f_votes_i"],
         outputCol="features",
     )
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=1.0)
+    model = LinearRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=1.0, maxIter=50
+    )
     fitted = Pipeline(stages=[*_shared_stages(), assemble, model]).fit(examples.where(~held_out()))
     scored = fitted.transform(examples.where(held_out()))
     return scored.select("tconst", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
@@ -104,9 +106,9 @@ def adult_title_classifier(titles: DataFrame) -> DataFrame:
     )
     stages = [
         *_shared_stages(),
-        HashingTF(inputCol="f_words", outputCol="f_word_vec", numFeatures=1 << 16, binary=True),
+        HashingTF(inputCol="f_words", outputCol="f_word_vec", numFeatures=1 << 14, binary=True),
         assemble,
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=30),
     ]
     fitted = Pipeline(stages=stages).fit(examples.where(~held_out()))
     scored = fitted.transform(examples.where(held_out()))
