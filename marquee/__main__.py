@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.plans import catalog_jobs, questions
+from marquee.plans.catalog_jobs import tsv_table_path
 from marquee.sources.catalog import CATALOG_TABLES, load_catalog, type_catalog
 from marquee.sources.text_files import read_tsv
 
@@ -38,7 +39,7 @@ ANSWERS = {
 def _tables(spark: SparkSession, folder: str, tsv: bool, names=None):
     names = list(CATALOG_TABLES) if names is None else list(names)
     if tsv:
-        return {n: read_tsv(spark, f"{folder.rstrip('/')}/{n}") for n in names}
+        return {n: read_tsv(spark, tsv_table_path(folder, n)) for n in names}
     return load_catalog(spark, folder, names)
 
 

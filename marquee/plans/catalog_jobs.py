@@ -156,10 +156,17 @@ def partitioned_title_export(
     return back.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def tsv_table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lies in a folder of exports: a sub-folder named after the
+    table (shards) or the export file itself (e.g. ``title.basics.tsv.gz``)."""
+    return f"{folder.rstrip('/')}/{{{name},{CATALOG_TABLES[name]}}}"
+
+
 def load_catalog_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the seven tables from ``<folder>/<table>/`` (gzipped tab-separated shards with
-    a header), register each under its own name, and count rows and header columns."""
-    tables = {name: read_tsv(spark, f"{folder.rstrip('/')}/{name}") for name in CATALOG_TABLES}
+    """Read the seven tables from gzipped tab-separated exports with a header (see
+    :func:`tsv_table_path`), register each under its own name, and count rows and
+    header columns."""
+    tables = {name: read_tsv(spark, tsv_table_path(folder, name)) for name in CATALOG_TABLES}
     register_catalog(spark, tables)
     counts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(

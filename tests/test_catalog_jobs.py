@@ -158,3 +158,19 @@ def test_partitioned_export_spreads_large_partitions(spark, data_root, tmp_folde
     if not os.path.isdir(part):
         part = os.path.join(out, f"titleType={big[0]}", f"decade={big[1]}")
     assert len([f for f in os.listdir(part) if f.endswith(".parquet")]) >= 2
+
+
+def test_tsv_exports_as_single_files(spark, tmp_folder):
+    import gzip
+
+    from marquee.sources.catalog import CATALOG_TABLES
+
+    # Invented export rows: columns out of order, a quote, a missing marker and an empty field.
+    for name, file in CATALOG_TABLES.items():
+        with gzip.open(os.path.join(tmp_folder, file), "wt", encoding="utf-8") as out:
+            out.write("extra\tkey\n")
+            out.write('"x\tk1\n\\N\tk2\n\tk3\n')
+    got = {r.table: (r.rows, r.columns) for r in cj.load_catalog_tsv(spark, tmp_folder).collect()}
+    assert got == {name: (3, 2) for name in CATALOG_TABLES}
+    values = sorted(spark.table("title_basics").collect(), key=lambda r: r.key)
+    assert [(r.key, r.extra) for r in values] == [("k1", '"x'), ("k2", None), ("k3", None)]
