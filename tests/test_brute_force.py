@@ -173,6 +173,7 @@ def test_similar_titles_exact(spark, odd):
 def test_similar_titles_identical_and_near(spark):
     from marquee.plans import similarity
 
+    # Invented titles: three spellings of one title, one near copy and two others.
     rows = [
         ("t1", "The Long Night Road"),
         ("t2", "the long  night road"),

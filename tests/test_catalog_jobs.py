@@ -79,6 +79,7 @@ def test_catalog_schema(spark, sf001):
 
 
 def test_csv_round_trip_awkward_values(spark, tmp_folder):
+    # Invented values with separators, quotes, backslashes, spaces, line breaks and other scripts.
     rows = [
         ("a,b", '"q" x', "back\\slash \\\""),
         (" lead", "trail ", "\\N"),
@@ -129,6 +130,7 @@ def test_top_rated_same_on_typed_tables(spark, data_root):
 
 
 def test_one_column_null_survives_csv(spark, tmp_folder):
+    # Invented one-column answer holding a null.
     df = spark.createDataFrame([("a",), (None,), ("b c",)], "title string")
     back = cj.csv_round_trip(spark, df, os.path.join(tmp_folder, "one"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
