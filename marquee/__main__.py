@@ -1,6 +1,6 @@
 """Command line: run a catalogue job over a folder of tables.
 
-    spark-submit --py-files marquee.zip -m marquee export-all TABLES OUT
+    spark-submit --py-files marquee.zip marquee/__main__.py export-all TABLES OUT
     python -m marquee export-subset TABLES OUT
     python -m marquee stage TABLES OUT
     python -m marquee show top_rated_by_decade TABLES [--rows 20]
