@@ -10,12 +10,12 @@ Common words rarely fall in a prefix, which keeps the candidate lists short.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def prefix_length(size: F.Column, threshold: float) -> F.Column:
+def prefix_length(size: Column, threshold: float) -> Column:
+    """How many of a set's rarest words must be indexed for ``threshold``."""
     return size - F.ceil(size * F.lit(threshold)) + F.lit(1)
 
 
