@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_pairs, exact_copies, main_text, mixing
+from marquee.llm import byte_pairs, exact_copies, main_text, mixing, near_copies, passages, quality_rules
+from marquee.llm.labelled import held_out
+
+# Documents that score less are rejected by the quality classifier.
+ACCEPT_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +44,27 @@ def token_digests_job(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes."""
     return mixing.mix_report(_table(spark, folder, "documents"))
+
+
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality score, the verdict, and whether its label was held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scores = passages.score(docs, passages.fit(docs, _table(spark, folder, "labels")))
+    return scores.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= ACCEPT_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text statistics and whether it passes the quality rules."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return quality_rules.apply_rules(docs, quality_rules.fit(docs, _table(spark, folder, "labels")))
+
+
+def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near copies (three-word shingles, 85 % in common) and whether it stays."""
+    docs = _table(spark, folder, "documents")
+    return near_copies.group_near_copies(docs, length=3, percent=85).drop("mark")
