@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_pairs, exact_copies, main_text, mixing, near_copies, passages, quality_rules
+from marquee.llm import byte_pairs, exact_copies, main_text, mixing, near_copies, passages, quality_rules, repeats
 from marquee.llm.labelled import held_out
 
 # Documents that score less are rejected by the quality classifier.
@@ -68,3 +68,8 @@ def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of near copies (three-word shingles, 85 % in common) and whether it stays."""
     docs = _table(spark, folder, "documents")
     return near_copies.group_near_copies(docs, length=3, percent=85).drop("mark")
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of words, and how many of them stand in passages that occur again."""
+    return repeats.repeat_report(_table(spark, folder, "documents"))
