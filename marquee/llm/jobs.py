@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_pairs, exact_copies, main_text, mixing, near_copies, passages, quality_rules, repeats
+from marquee.llm import (
+    byte_pairs,
+    exact_copies,
+    main_text,
+    mixing,
+    near_copies,
+    passages,
+    personal_data,
+    quality_rules,
+    repeats,
+    secret_scan,
+)
 from marquee.llm.labelled import held_out
 
 # Documents that score less are rejected by the quality classifier.
@@ -73,3 +84,21 @@ def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of words, and how many of them stand in passages that occur again."""
     return repeats.repeat_report(_table(spark, folder, "documents"))
+
+
+def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Number of pattern spans of each kind, their digest, and all spans."""
+    counts = [F.regexp_count("patterns", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2("patterns", 256).alias("base_sha256"), F.col("found").alias("spans"))
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the secrets in its text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(secret_scan.scan(docs, secret_scan.fit(docs)), secret_scan.KINDS)
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the personal data in its text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(personal_data.scan(docs, personal_data.fit(docs)), personal_data.KINDS)
