@@ -196,6 +196,8 @@ def _mix(
     sized = docs.select(
         row.alias("row"), docs[f"`{source_column}`"].alias("source"), word_count(docs[f"`{text_column}`"]).alias("size")
     )
+    # Without the text, so that plans with and without it round alike.
+    marks = [F.col("row").getField(name) for name in keep if name != text_column]
     histogram = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "sizes")
     sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     plan = tilts(histogram, source_targets(sizes, weights, share))
@@ -205,7 +207,7 @@ def _mix(
     )
     due = (
         sized.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("order", F.xxhash64("row", "size"))
+        .withColumn("order", F.xxhash64(*marks, "size"))
         .select(
             "row", "source", "size", "source_size", "target", rate.alias("rate"), "order",
             F.pmod(F.col("order"), blocks).alias("block"),
