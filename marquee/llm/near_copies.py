@@ -11,12 +11,14 @@ on a band of coordinates meet in a bucket. To find all links that matter for the
 groups without comparing every pair of a bucket:
 
 1. Shingles that only one class has can be in no intersection. They bound how similar
-   a class can be to any other one.
+   a class can be to any other one, and classes that can reach no set in a bucket
+   leave it.
 2. In each bucket, every class is compared with the one that has the fewest such
-   shingles, the middle of a family of edited copies.
-3. Classes that the bound rules out leave their buckets. What is left of a bucket is
-   usually one group by now; only where several groups remain are their members
-   compared with each other.
+   shingles, the middle of a family of edited copies. What is left of a bucket is
+   usually one group by now.
+3. Where several groups remain, what their members have in common with the middle
+   bounds what they can have in common with each other. Only members of different
+   groups that pass this bound are compared.
 
 All comparisons count whole sets, so no link is wrong. A link is lost only if two
 sets agree on no band; at similarity 0.85 that happens to one pair in two million.
@@ -142,13 +144,32 @@ def _alike(common: Column, left: Column, right: Column, percent: int) -> Column:
     return 100 * common >= percent * (left + right - common)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are linked, judged on their full sets."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes compared on their full sets: both sizes, the size of the
+    intersection, and the shingles of ``a`` that ``b`` misses."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    joined = pairs.join(left, "a").join(right, "b")
-    return joined.where(_alike(common, F.size("left"), F.size("right"), percent)).select("a", "b")
+    return (
+        pairs.join(left, "a")
+        .join(right, "b")
+        .select(
+            "a",
+            "b",
+            F.size("left").alias("n_a"),
+            F.size("right").alias("n_b"),
+            F.size(F.array_intersect("left", "right")).alias("common"),
+            F.array_except("left", "right").alias("missing"),
+        )
+    )
+
+
+def _hopeful(members: DataFrame, most: Column, sizes: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets that could be linked with a set of some size in their bucket, see ``_alike``.
+
+    ``sizes`` has ``_bucket``, ``other_n`` and whatever else ``most`` refers to.
+    """
+    reach = _alike(F.least(most, F.col("other_n")), F.col("n"), F.col("other_n"), percent)
+    return members.join(sizes, (F.col("bucket") == F.col("_bucket")) & reach, "left_semi")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -175,6 +196,12 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _contested(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one label."""
+    labels = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return members.join(labels.where("low < high").select("bucket"), "bucket")
+
+
 def group_near_copies(
     docs: DataFrame, length: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -223,44 +250,60 @@ def group_near_copies(
     bounded = sets.select("node", "n").join(own, "node", "left")
     bounded = bounded.select("node", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("most"))
     members = stored(members.join(bounded, "node"), "buckets")
+    sizes = members.select(F.col("bucket").alias("_bucket"), F.col("n").alias("other_n")).distinct()
+    members = stored(_hopeful(members, F.col("most"), sizes, percent), "buckets")
 
+    # Compare every member of a bucket with its middle.
     middle = members.groupBy("bucket").agg(
-        F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "node", "n", "most")).alias("middle")
+        F.min(F.struct((F.col("n") - F.col("most")).alias("own"), F.col("node"))).alias("middle")
     )
-    common = F.least("most", "middle.most")
-    stars = (
-        members.join(middle, "bucket")
-        .where(F.col("node") != F.col("middle.node"))
-        .where(_alike(common, F.col("n"), F.col("middle.n"), percent))
-        .select(F.col("middle.node").alias("a"), F.col("node").alias("b"))
-        .distinct()
+    members = stored(members.join(middle.select("bucket", F.col("middle.node").alias("a")), "bucket"), "buckets")
+    stars = members.select("a", F.col("node").alias("b")).where("a != b").distinct()
+    stars = stored(_compared(stars, sets), "stars")
+    linked = _alike(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
+    links = stars.where(linked).select("a", "b")
+    groups = components(links)
+
+    # Where several groups are left: "extra" is what a set shares with any class, but not
+    # with the middle. Two sets have no more in common than what neither misses of the
+    # middle, plus the smaller extra.
+    compared = stars.select("a", F.col("b").alias("node"), "common", "missing")
+    members = (
+        members.join(groups, "node", "left")
+        .join(compared, ["a", "node"], "left")
+        .select(
+            "bucket",
+            "node",
+            "n",
+            "most",
+            F.coalesce("label", "node").alias("label"),
+            F.coalesce("common", "n").alias("common"),
+            F.coalesce("missing", F.array().cast("array<long>")).alias("missing"),
+        )
+        .withColumn("extra", F.greatest(F.col("most") - F.col("common"), F.lit(0)))
     )
-    links = stored(_confirmed(stars, sets, percent), "links")
-    grouped = components(links)
-
-    sizes = members.select("bucket", F.col("n").alias("other_n")).distinct()
-    open_members = members.join(
-        sizes.withColumnRenamed("bucket", "_bucket"),
-        (F.col("bucket") == F.col("_bucket"))
-        & _alike(F.least("most", "other_n"), F.col("n"), F.col("other_n"), percent),
-        "left_semi",
+    members = stored(_contested(members), "contested")
+    sizes = members.groupBy(F.col("bucket").alias("_bucket"), F.col("n").alias("other_n")).agg(
+        F.max("extra").alias("other_extra")
     )
-    open_members = open_members.join(grouped, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    contested = open_members.groupBy("bucket").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l < h")
-    open_members = stored(open_members.join(contested.select("bucket"), "bucket"), "contested")
-    others = open_members.toDF(*[f"other_{name}" for name in open_members.columns])
-    rest = open_members.join(
+    most = F.least("most", F.col("common") + F.col("other_extra"))
+    members = stored(_contested(_hopeful(members, most, sizes, percent)), "contested")
+    others = members.toDF(*[f"other_{name}" for name in members.columns])
+    both = F.col("common") - F.size("other_missing") + F.size(F.array_intersect("missing", "other_missing"))
+    most = F.least("most", "other_most", both + F.least("extra", "other_extra"))
+    rest = members.join(
         others,
         (F.col("bucket") == F.col("other_bucket"))
         & (F.col("node") < F.col("other_node"))
         & (F.col("label") != F.col("other_label"))
-        & _alike(F.least("most", "other_most"), F.col("n"), F.col("other_n"), percent),
+        & _alike(most, F.col("n"), F.col("other_n"), percent),
     )
-    more = stored(_confirmed(rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), sets, percent), "links")
+    rest = rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    more = stored(_compared(rest, sets).where(linked).select("a", "b"), "links")
     if not more.isEmpty():
-        grouped = components(links.union(more))
+        groups = components(links.union(more))
 
-    linked = classes.select("digest", "node", "first_id").join(grouped, "node", "left")
+    linked = classes.select("digest", "node", "first_id").join(groups, "node", "left")
     linked = linked.withColumn("label", F.coalesce("label", "node"))
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
     answer = linked.join(smallest, "label").select("digest", "component_id")
