@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document; ``exact`` says that they decode to the very text."""
-    tokens = byte_pairs.decode(byte_pairs.encode(docs))
+    tokens = byte_pairs.encode(docs, decoded_column="decoded")
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))
 

@@ -64,19 +64,28 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([field for field in df.schema if field.name != name] + [T.StructField(name, kind)])
+def _with_column(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([field for field in schema if field.name != name] + [T.StructField(name, kind)])
 
 
-def encode(docs: DataFrame, text_column: str = "text", ids_column: str = "token_ids", rank_path: str | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    text_column: str = "text",
+    ids_column: str = "token_ids",
+    rank_path: str | None = None,
+    decoded_column: str | None = None,
+) -> DataFrame:
     """Add ``ids_column`` with the token ids of the text; a null text has none, as an empty one.
 
-    A column of that name is replaced. The rank file (under 1 MB) is read where the
+    A column of that name is replaced. With ``decoded_column`` the ids are also decoded
+    again into that column, in the same pass and by the same workers. The rank file (under 1 MB) is read where the
     job starts and travels with it, so executors need no copy.
     """
     with open(rank_path or default_rank_path(), "rb") as file:
         rank_file = file.read()
-    schema = _with_column(docs, ids_column, T.ArrayType(T.IntegerType(), False))
+    schema = _with_column(docs.schema, ids_column, T.ArrayType(T.IntegerType(), False))
+    if decoded_column:
+        schema = _with_column(schema, decoded_column, T.BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(rank_file)
@@ -84,7 +93,11 @@ def encode(docs: DataFrame, text_column: str = "text", ids_column: str = "token_
             ids = [encode_text(encoding, text or "") for text in batch[text_column].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
-            yield _replaced(batch, ids_column, pa.ListArray.from_arrays(ends, flat))
+            batch = _replaced(batch, ids_column, pa.ListArray.from_arrays(ends, flat))
+            if decoded_column:
+                decoded = [encoding.decode_bytes(row.tolist()) for row in ids]
+                batch = _replaced(batch, decoded_column, pa.array(decoded, pa.binary()))
+            yield batch
 
     return docs.mapInArrow(run, schema)
 
@@ -96,7 +109,7 @@ def decode(tokens: DataFrame, ids_column: str = "token_ids", bytes_column: str =
     """
     with open(rank_path or default_rank_path(), "rb") as file:
         rank_file = file.read()
-    schema = _with_column(tokens, bytes_column, T.BinaryType())
+    schema = _with_column(tokens.schema, bytes_column, T.BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(rank_file)
@@ -115,7 +128,7 @@ def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBa
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Encode and decode every text; return doc_id, n_tokens and SHA-256 digests of the
     comma-joined ids and of the decoded bytes."""
-    tokens = decode(encode(docs.select("doc_id", "text"), rank_path=rank_path).drop("text"), rank_path=rank_path)
+    tokens = encode(docs.select("doc_id", "text"), rank_path=rank_path, decoded_column="decoded")
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -22,6 +22,8 @@ def test_token_round_trip(spark):
         text = TEXTS[row["doc_id"]] or ""
         assert bytes(row["decoded"]) == text.encode()
         assert row["token_ids"] == encoding.encode_ordinary(text)
+    in_one_pass = byte_pairs.encode(docs, decoded_column="decoded").collect()
+    assert sorted(in_one_pass) == sorted(found)
 
 
 @pytest.mark.parametrize(
