@@ -6,7 +6,7 @@ missing value, plus a typed change feed of ratings. The subpackages are:
 
 ``sources``    reading and typing the catalogue (Parquet or gzipped TSV), writing results
 ``functions``  column expressions: lenient number parsing, decade labels, list splitting
-``operators``  reusable relational building blocks: top-n, top-k per group, graphs, sketches
+``operators``  reusable relational building blocks: top-n, top-k per group, graphs, similar sets
 ``plans``      the analyses themselves, each a function from DataFrames to a DataFrame
 ``streaming``  Structured Streaming jobs over the rating feed
 """

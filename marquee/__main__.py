@@ -3,7 +3,7 @@
     spark-submit --py-files marquee.zip marquee/__main__.py export-all TABLES OUT
     python -m marquee export-subset TABLES OUT
     python -m marquee stage TABLES OUT
-    python -m marquee show top_rated_by_decade TABLES [--rows 20]
+    python -m marquee show top_rated_by_decade TABLES [--rows 20] [--tsv]
 
 TABLES holds one ``<table>.parquet`` per catalogue table (``--tsv`` reads a folder
 of gzipped tab-separated exports instead, one sub-folder or file per table). The
@@ -55,16 +55,23 @@ def main(argv: list[str] | None = None) -> int:
     show.add_argument("question", choices=sorted(ANSWERS))
     show.add_argument("tables")
     show.add_argument("--rows", type=int, default=20)
+    show.add_argument("--tsv", action="store_true", help="read gzipped tab-separated exports")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marquee {args.command}").getOrCreate()
     if args.command == "show":
-        ANSWERS[args.question](spark, args.tables).show(args.rows, truncate=False)
+        if args.tsv:
+            tables = type_catalog(_tables(spark, args.tables, tsv=True))
+            answer = {**catalog_jobs.subset_answers(tables), **catalog_jobs.catalog_answers(tables)}[args.question]
+        else:
+            answer = ANSWERS[args.question](spark, args.tables)
+        answer.show(args.rows, truncate=False)
         return 0
     if args.command == "stage":
         names = [n for n in CATALOG_TABLES if n != "title_crew"]
         tables = _tables(spark, args.tables, args.tsv, names)
-        report = catalog_jobs.stage_typed_catalog(tables, args.out, min_partitions=spark.sparkContext.defaultParallelism)
+        spread = spark.sparkContext.defaultParallelism if args.tsv else None
+        report = catalog_jobs.stage_typed_catalog(tables, args.out, min_partitions=spread)
     else:
         names = None if args.command == "export-all" else catalog_jobs.SUBSET_TABLES
         tables = type_catalog(_tables(spark, args.tables, args.tsv, names))

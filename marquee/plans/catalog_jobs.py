@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.functions.values import decade_label, int_of, list_of, present
+from marquee.functions.values import MISSING, decade_label, int_of, list_of, present
 from marquee.operators.ranking import top_n
 from marquee.plans import questions
-from marquee.session import work_folder
+from marquee.session import output_folder, work_folder
 from marquee.sources.catalog import (
     CATALOG_TABLES,
     TYPED_COLUMNS,
@@ -80,15 +80,15 @@ def stage_typed_catalog(
     """Write each table typed to ``<out_dir>/<table>`` as Parquet and report, per typed
     column, how many values were present and how many of those could not be read.
 
-    Every row is kept, copies included; only the values change. A table read in
-    fewer than ``min_partitions`` partitions (a single gzipped export is read by
-    one task) is spread round-robin first, so typing and writing run in parallel
-    and later scans of the Parquet copy are split.
+    Every row is kept, copies included; only the values change. Pass
+    ``min_partitions`` for gzipped exports, each read by one task: rows are then
+    spread round-robin first, so typing and writing run in parallel and later
+    scans of the Parquet copy are split.
     """
     reports = []
     for name, raw in tables.items():
         typed = type_table(name, raw)
-        if min_partitions and raw.rdd.getNumPartitions() < min_partitions:
+        if min_partitions:
             typed = typed.repartition(min_partitions)
         typed.write.mode("overwrite").parquet(f"{out_dir}/{name}")
         report = unreadable_counts(name, raw)
@@ -138,15 +138,17 @@ def partitioned_title_export(
     """
     typed = typed_titles(titles).withColumn("decade", decade_label("startYear"))
     keys = ["titleType", "decade"]
-    shards = typed.groupBy(*keys).agg(
+    shards = typed.groupBy(F.col("titleType").alias("_type"), F.col("decade").alias("_decade")).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_shards")
     )
-    salted = typed.join(shards, keys, "left").withColumn(
+    # Null-safe, so that titles without a known decade are spread as well.
+    same = F.col("titleType").eqNullSafe(F.col("_type")) & F.col("decade").eqNullSafe(F.col("_decade"))
+    salted = typed.join(shards, same).withColumn(
         "_shard", F.pmod(F.xxhash64("tconst"), F.col("_shards"))
     )
     (
         salted.repartition(*keys, "_shard")
-        .drop("_shards", "_shard")
+        .drop("_type", "_decade", "_shards", "_shard")
         .write.mode("overwrite")
         .partitionBy(*keys)
         .parquet(path)
@@ -233,15 +235,23 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_answers(spark: SparkSession, answers: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def export_answers(
+    spark: SparkSession, answers: Mapping[str, DataFrame], out_dir: str, **options: str
+) -> DataFrame:
     """Write each answer once to ``<out_dir>/<name>`` (replacing it) and count the rows
-    read back from what was written: one row per answer (output, rows)."""
+    read back from what was written: one row per answer (output, rows).
+
+    Files have no header line and leave missing values empty (``\\N`` in one-column
+    answers, where an empty line would be skipped). ``options`` are CSV options that
+    change this, such as ``header="true"`` or ``sep=";"``.
+    """
     counts = []
     for name, answer in answers.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         flat = _flat(answer)
-        write_csv(flat, path)
-        back = read_csv(spark, path, StructType(flat.schema.fields))
+        form = {"header": "false", "nullValue": "" if len(flat.columns) > 1 else MISSING, **options}
+        write_csv(flat, path, **form)
+        back = read_csv(spark, path, StructType(flat.schema.fields), **form)
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
     result = counts[0]
     for c in counts[1:]:
@@ -283,7 +293,7 @@ def catalog_schema_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_typed_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     names = [n for n in CATALOG_TABLES if TYPED_COLUMNS[n]]
-    return stage_typed_catalog(load_catalog(spark, folder, names), work_folder(spark, "typed-catalog"))
+    return stage_typed_catalog(load_catalog(spark, folder, names), output_folder(spark, "typed-catalog", folder))
 
 
 def table_preview_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,12 +311,12 @@ def csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitioned_title_export_job(spark: SparkSession, folder: str) -> DataFrame:
     titles = read_table(spark, folder, "title_basics")
-    return partitioned_title_export(spark, titles, work_folder(spark, "titles-by-type-decade"))
+    return partitioned_title_export(spark, titles, output_folder(spark, "titles-by-type-decade", folder))
 
 
 def export_all_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    return export_all_results(spark, folder, work_folder(spark, "catalog-answers"))
+    return export_all_results(spark, folder, output_folder(spark, "catalog-answers", folder))
 
 
 def export_subset_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    return export_subset_results(spark, folder, work_folder(spark, "catalog-subset-answers"))
+    return export_subset_results(spark, folder, output_folder(spark, "catalog-subset-answers", folder))

@@ -54,7 +54,7 @@ def _shared_stages() -> list:
         StringIndexer(inputCol="f_type", outputCol="f_type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["f_type_ix"], outputCols=["f_type_vec"], handleInvalid="keep"),
         Imputer(inputCols=["f_year", "f_runtime"], outputCols=["f_year_i", "f_runtime_i"], strategy="median"),
-        CountVectorizer(inputCol="f_genres", outputCol="f_genre_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="f_genres", outputCol="f_genre_vec", binary=True, minDF=1.0, vocabSize=2**31 - 1),
     ]
 
 

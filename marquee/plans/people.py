@@ -76,7 +76,8 @@ def person_filmography_counts(credits: DataFrame) -> DataFrame:
 def most_credited_people(credits: DataFrame, people: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` people credited on the most distinct titles, with their names.
 
-    Names are joined after the cut, to at most ``n`` rows.
+    The people table is first reduced to those ``n``, which are few enough to send to
+    it, so it is never shuffled.
     """
     per_person = (
         credits.select("nconst", "tconst")
@@ -85,7 +86,8 @@ def most_credited_people(credits: DataFrame, people: DataFrame, n: int = 100) ->
         .agg(F.count(F.lit(1)).alias("titles"))
     )
     top = top_n(per_person, n, [F.col("titles").desc(), F.col("nconst").asc()])
-    named = top.join(people.select("nconst", "primaryName"), "nconst", "left")
+    names = people.select("nconst", "primaryName").join(top.select("nconst"), "nconst", "left_semi")
+    named = top.join(names, "nconst", "left")
     return named.select("nconst", "primaryName", "titles").orderBy(
         F.col("titles").desc(), F.col("nconst").asc()
     )

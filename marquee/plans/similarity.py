@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import word_set
+from marquee.operators.pairs import member_pairs
 from marquee.operators.set_similarity import similar_sets
 from marquee.sources.catalog import read_table
 
@@ -28,12 +29,8 @@ def similar_titles(titles: DataFrame, threshold: float = 0.8, min_words: int = 3
     across = pairs.join(ta, "words_a").join(tb, "words_b").select(
         F.least("x", "y").alias("tconst_a"), F.greatest("x", "y").alias("tconst_b"), "similarity"
     )
-    same_a = t.select(F.col("tconst").alias("tconst_a"), "words")
-    same_b = t.select(F.col("tconst").alias("tconst_b"), "words")
-    within = (
-        same_a.join(same_b, "words")
-        .where(F.col("tconst_a") < F.col("tconst_b"))
-        .select("tconst_a", "tconst_b", F.lit(1.0).alias("similarity"))
+    within = member_pairs(t, "words", "tconst").select(
+        F.col("a").alias("tconst_a"), F.col("b").alias("tconst_b"), F.lit(1.0).alias("similarity")
     )
     return across.unionByName(within)
 

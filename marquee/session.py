@@ -7,6 +7,7 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,3 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root that holds a job's output for the tables in
+    ``source``: the same on every run, so that a rerun replaces what an earlier one wrote."""
+    return f"{checkpoint_root(spark)}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -7,13 +7,14 @@ large export as a folder of shards to read it in parallel.
 
 Results are written as comma-separated text with options chosen so that a read
 with the same options gives back the rows written: quotes are doubled, white
-space and backslashes are kept, values may span lines, the text ``\\N`` stays text
-and null is an empty field. Spark's CSV reader cannot tell an empty string from
-null, so an empty string reads back as null.
+space and backslashes are kept, values may span lines, the text ``\\N`` and empty
+strings stay text, and null is the control character U+0001.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,7 +36,7 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -47,11 +48,28 @@ def read_tsv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
     """Read a tab-separated export (a file, a folder of shards or a glob), all columns text
-    unless ``schema`` is given."""
-    reader = spark.read.options(**{**TSV_READ_OPTIONS, **options})
+    unless ``schema`` is given.
+
+    Columns are bound by header name. Shards may order them differently; each shard's
+    header line is read first, and shards with other names raise an error. With a
+    ``schema`` every header must name its columns in its order, or reading fails.
+    """
+    settings = {**TSV_READ_OPTIONS, **options}
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return spark.read.options(**{"enforceSchema": "false", **settings}).schema(schema).csv(path)
+    reader = spark.read.options(**settings)
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    if len(files) < 2 or settings["header"] != "true":
+        return reader.csv(path)
+    shards: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        shards.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if len(shards) == 1:
+        return reader.csv(path)
+    first, *others = [reader.csv(same_header) for same_header in shards.values()]
+    for other in others:
+        first = first.unionByName(other)
+    return first
 
 
 def write_tsv(df: DataFrame, path: str, **options: str) -> None:
@@ -70,24 +88,11 @@ def write_tsv(df: DataFrame, path: str, **options: str) -> None:
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
-def csv_options(columns: int, **options: str) -> dict[str, str]:
-    """The comma-separated format for a result with ``columns`` columns.
-
-    A one-column row holding null would be written as a blank line, which readers
-    skip; one-column results therefore write null as the missing marker.
-    """
-    base = dict(CSV_OPTIONS)
-    if columns == 1:
-        base["nullValue"] = MISSING
-    return {**base, **options}
-
-
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Replace the folder ``path`` with ``df`` as comma-separated part files."""
-    df.write.mode("overwrite").options(**csv_options(len(df.columns), **options)).csv(path)
+    df.write.mode("overwrite").options(**{**CSV_OPTIONS, **options}).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with the same options and a declared schema."""
-    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return spark.read.options(**csv_options(len(struct.fields), **options)).schema(struct).csv(path)
+    return spark.read.options(**{**CSV_OPTIONS, **options}).schema(schema).csv(path)

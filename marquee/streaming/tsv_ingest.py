@@ -26,7 +26,11 @@ LANDED_SCHEMA = f"{FEED_SCHEMA}, day date, bad boolean, raw string"
 def read_tsv_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landed files as a stream with the declared feed schema and the day partition."""
+    """The landed files as a stream with the declared feed schema and the day partition.
+
+    A file whose header does not name the schema's columns in order fails the stream,
+    so values are never bound to the wrong column.
+    """
     reader = (
         spark.readStream.schema(f"{FEED_SCHEMA}, {CORRUPT} string, day date")
         .option("header", "true")
@@ -34,6 +38,8 @@ def read_tsv_stream(
         .option("quote", "")
         .option("nullValue", MISSING)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
+        .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
     )

@@ -9,6 +9,7 @@ import pytest
 from marquee.plans import catalog_jobs as cj
 from marquee.plans import questions
 from marquee.plans.answer_sql import answer_sql
+from marquee.session import checkpoint_root
 from marquee.sources.catalog import load_catalog, read_table
 from tests.oracle import assert_same, duckdb_rows
 
@@ -160,6 +161,31 @@ def test_partitioned_export_spreads_large_partitions(spark, data_root, tmp_folde
     if not os.path.isdir(part):
         part = os.path.join(out, f"titleType={big[0]}", f"decade={big[1]}")
     assert len([f for f in os.listdir(part) if f.endswith(".parquet")]) >= 2
+    unknown = max((k for k in counts if k[1] is None), key=counts.get)
+    assert counts[unknown] > 100
+    part = os.path.join(out, f"titleType={unknown[0]}", "decade=__HIVE_DEFAULT_PARTITION__")
+    assert len([f for f in os.listdir(part) if f.endswith(".parquet")]) >= 2
+
+
+@pytest.mark.parametrize("job", [cj.export_all_results_job, cj.export_subset_results_job])
+def test_rerun_replaces_earlier_exports(spark, sf001, job):
+    def folders():
+        return {f for f in os.listdir(root) if f.startswith("catalog-")}
+
+    first = sorted(job(spark, sf001).collect())
+    root = checkpoint_root(spark)
+    before = folders()
+    assert sorted(job(spark, sf001).collect()) == first
+    assert folders() == before
+
+
+def test_export_has_no_header_unless_asked(spark, tmp_folder):
+    # Made-up answer rows.
+    answers = {"names": spark.createDataFrame([("a", 1), (None, 2)], "name string, n int").coalesce(1)}
+    for options, lines in (({}, ["a,1", ",2"]), ({"header": "true", "sep": ";"}, ["name;n", "a;1", ";2"])):
+        out = os.path.join(tmp_folder, str(len(options)))
+        assert cj.export_answers(spark, answers, out, **options).first().rows == 2
+        assert [r.value for r in spark.read.text(os.path.join(out, "names")).collect()] == lines
 
 
 def test_tsv_exports_as_single_files(spark, tmp_folder):

@@ -6,7 +6,7 @@ import gzip
 import os
 
 from marquee.sources.catalog import type_table
-from marquee.sources.text_files import read_tsv
+from marquee.sources.text_files import read_csv, read_tsv, write_csv
 
 # Invented export lines: quotes, the missing marker, empty fields, short and long lines.
 LINES = [
@@ -50,3 +50,22 @@ def test_binds_columns_by_name(spark, tmp_folder):
     rows = {r.tconst: r for r in typed.collect()}
     assert rows["tt1"].genres == ["Drama", "", "Comedy"] and rows["tt1"].startYear == 1999
     assert rows["tt2"].genres is None and rows["tt2"].startYear is None and rows["tt2"].note is None
+
+
+def test_shards_in_different_column_orders(spark, tmp_folder):
+    # Invented rows; the second shard lists its columns the other way round.
+    for name, text in {"a b": "tconst\tnumVotes\ntt1\t10\n", "c": "numVotes\ttconst\n20\ttt2\n"}.items():
+        with gzip.open(os.path.join(tmp_folder, f"{name}.tsv.gz"), "wt", encoding="utf-8") as out:
+            out.write(text)
+    got = {r.tconst: r.numVotes for r in read_tsv(spark, tmp_folder).collect()}
+    assert got == {"tt1": "10", "tt2": "20"}
+
+
+def test_csv_keeps_empty_strings_and_nulls_apart(spark, tmp_folder):
+    rows = [("", None), (None, ""), ("\\N", ' "a", b\nc '), (None, None), ("", "")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    for columns in (["a", "b"], ["a"]):
+        path = os.path.join(tmp_folder, "-".join(columns))
+        write_csv(df.select(columns), path)
+        back = read_csv(spark, path, df.select(columns).schema)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.select(columns).collect()))
