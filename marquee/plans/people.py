@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import name_form
-from marquee.functions.values import decade_start, int_of, known, split_list
+from marquee.functions.values import decade_start, int_of, known, rating_of, split_list
 from marquee.operators.ranking import top_n
 from marquee.sources.catalog import read_table
 
@@ -143,6 +143,36 @@ def _credits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "title_principals")
 
 
+def person_career_profiles(credits: DataFrame, titles: DataFrame, ratings: DataFrame, people: DataFrame) -> DataFrame:
+    """Every credited person's distinct titles, active years, mean rating and best-rated title.
+
+    Years and ratings are brought together per title first, so the credits are joined
+    once. Ratings are added up in tenths, which keeps the mean the same in any order.
+    The best title has the highest rating, then more votes (unknown last), then the
+    smaller key.
+    """
+    years = titles.select("tconst", int_of(titles, "startYear").alias("year"))
+    rated = ratings.select(
+        "tconst", rating_of(ratings, "averageRating").alias("rating"), int_of(ratings, "numVotes").alias("votes")
+    )
+    facts = years.join(rated, "tconst", "full_outer")
+    work = credits.select("nconst", "tconst").distinct().join(facts, "tconst", "left")
+    place = F.struct(-F.col("rating"), F.col("votes").isNull(), -F.col("votes"), F.col("tconst").alias("tconst"))
+    profiles = work.groupBy("nconst").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("rating").alias("rated"),
+        F.sum(F.round(F.col("rating") * 10).cast("long")).alias("tenths"),
+        F.min(F.when(F.col("rating").isNotNull(), place)).alias("best"),
+    )
+    mean = F.when(F.col("rated") > 0, F.col("tenths") / (F.col("rated") * 10))
+    return profiles.join(people.select("nconst", "primaryName"), "nconst", "left").select(
+        "nconst", "primaryName", "titles", "first_year", "last_year", "rated",
+        mean.alias("mean_rating"), F.col("best.tconst").alias("best_tconst"),
+    )
+
+
 def people_lifespans_job(spark: SparkSession, folder: str) -> DataFrame:
     return people_lifespans(read_table(spark, folder, "name_basics"))
 
@@ -179,3 +209,8 @@ def character_names_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_played_characters_job(spark: SparkSession, folder: str) -> DataFrame:
     return most_played_characters(_credits(spark, folder))
+
+
+def person_career_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    tables = ("title_principals", "title_basics", "title_ratings", "name_basics")
+    return person_career_profiles(*(read_table(spark, folder, name) for name in tables))
