@@ -47,9 +47,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
         sizes.orderBy(F.col("source").asc_nulls_last()).withColumn("at", F.monotonically_increasing_id()), "sources"
     )
     part = F.shiftright("at", 33)
-    before, start = F.lit(0).cast("long"), 0
+    before, start = F.when(F.lit(False), F.lit(0).cast("long")), 0
     for row in ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
-        before = F.when(part == row["part"], F.lit(start)).otherwise(before)
+        before = before.when(part == row["part"], F.lit(start).cast("long"))
         start += row["n"]
     place = before + F.col("at").bitwiseAND((1 << 33) - 1)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
@@ -70,6 +70,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     return weighted.select("source", "source_size", F.least(cap, level * F.col("weight")).alias("target"))
 
 
+def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``source``, null being a source of its own."""
+    right = right.withColumnRenamed("source", "_source")
+    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+
+
 def tilts(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e-4, most_steps: int = 200) -> DataFrame:
     """The multiplier of every source: ``targets`` with a column ``tilt``.
 
@@ -80,11 +86,8 @@ def tilts(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e-4, mos
     the multipliers minus and plus infinity.
     """
     docs = histogram.groupBy("source").agg(F.sum("n").alias("docs"))
-    keyed = lambda left, right, how="inner": left.join(
-        right.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), how
-    ).drop("_source")
     whole = F.col("target") >= MAX_RATE * F.col("source_size") * (1 - 1e-9)
-    state = keyed(targets, docs).select(
+    state = _by_source(targets, docs).select(
         "source",
         "source_size",
         "target",
@@ -103,7 +106,7 @@ def tilts(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e-4, mos
         relative = F.col("size") / F.col("mean")
         rate = MAX_RATE / (1 + F.exp(-F.col("tilt") * relative))
         sums = (
-            keyed(histogram, open_ones.select("source", "mean", "tilt"))
+            _by_source(histogram, open_ones.select("source", "mean", "tilt"))
             .groupBy("source")
             .agg(
                 F.sum(F.col("n") * F.col("size") * rate).alias("words"),
@@ -119,7 +122,7 @@ def tilts(histogram: DataFrame, targets: DataFrame, tolerance: float = 1e-4, mos
         inside = (F.col("step") > F.col("new_low")) & (F.col("step") < F.col("new_high")) & (F.abs("step") <= F.abs("outward") * 4)
         near = F.abs(F.col("words") - F.col("target")) <= tolerance * F.col("target")
         moved = (
-            keyed(state, sums, "left")
+            _by_source(state, sums, "left")
             .withColumns({"new_low": low, "new_high": high, "step": step, "outward": outward})
             .withColumns({"near": F.coalesce(near, F.lit(True)) | F.col("done")})
             .select(

@@ -37,9 +37,14 @@ UPPER = (BYTES >= 65) & (BYTES < 91)
 LETTERS = UPPER | (BYTES >= 97) & (BYTES < 123)
 SHAPES, WORDS, DENSITIES = 512, 4096, 8
 TABLES = {
-    "shape": SHAPES, "shape_before": SHAPES, "shape_after": SHAPES,
-    "word_before": WORDS, "second_before": WORDS, "word_after": WORDS, "density": DENSITIES * 8,
-}
+    "shape": SHAPES,
+    "shape_before": SHAPES,
+    "shape_after": SHAPES,
+    "word_before": WORDS,
+    "second_before": WORDS,
+    "word_after": WORDS,
+    "density": DENSITIES * 8,
+}
 EXCERPT = 200
 LEAST_LENGTH = 6
 LENGTH = 24
@@ -65,7 +70,10 @@ def word_features(words: Words) -> dict[str, np.ndarray]:
     digits, upper, letters = (sums_between(kind[words.data], edges) for kind in (DIGITS, UPPER, LETTERS))
     other = size - digits - letters
     length = np.minimum(np.log2(np.maximum(size, 1) * 2).astype(np.int64), 7)
-    quarter = lambda part: np.minimum(4 * part // np.maximum(size, 1), 3) + (part > 0)
+
+    def quarter(part: np.ndarray) -> np.ndarray:
+        return np.minimum(4 * part // np.maximum(size, 1), 3) + (part > 0)
+
     # Length, then the shares of digits and capitals, then whether anything else occurs.
     shape = length * 64 + np.minimum(quarter(digits), 3) * 16 + np.minimum(quarter(upper), 3) * 4 + np.minimum(other, 3)
     word = (words.hashes >> np.uint64(52)).astype(np.int64)
@@ -84,10 +92,14 @@ def word_features(words: Words) -> dict[str, np.ndarray]:
         return result
 
     return {
-        "shape": shape, "shape_before": shifted(shape, 1), "shape_after": shifted(shape, -1),
-        "word_before": shifted(word, 1), "second_before": shifted(word, 2), "word_after": shifted(word, -1),
+        "shape": shape,
+        "shape_before": shifted(shape, 1),
+        "shape_after": shifted(shape, -1),
+        "word_before": shifted(word, 1),
+        "second_before": shifted(word, 2),
+        "word_after": shifted(word, -1),
         "density": density,
-    }
+    }
 
 
 def fit(docs: DataFrame, most: int = 1000) -> Model | None:

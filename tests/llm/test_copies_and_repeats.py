@@ -20,7 +20,10 @@ def _fold(text):
 def rows():
     """Invented texts: edited copies, shared passages, loops, and odd rows with clashing column names."""
     pick = random.Random(4)
-    word = lambda: "".join(pick.choices("abcdeÉß", k=5))
+
+    def word():
+        return "".join(pick.choices("abcdeÉß", k=5))
+
     base = [word() for _ in range(120)]
     texts = [" ".join(base)] * 3
     for edits in range(12):

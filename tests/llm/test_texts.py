@@ -81,7 +81,10 @@ def test_pattern_spans():
 def labelled(spark):
     """Invented prose, shouting as its bad kind, and secrets and personal data in some texts."""
     pick = random.Random(9)
-    word = lambda: "".join(pick.choices("aeinorst", k=pick.randrange(2, 8)))
+
+    def word():
+        return "".join(pick.choices("aeinorst", k=pick.randrange(2, 8)))
+
     rows = []
     for i in range(600):
         words = [word() for _ in range(pick.randrange(60, 150))]
@@ -131,3 +134,31 @@ def test_words_match_plain_split():
     plain = [w for t in texts for w in (t or "").encode().split()]
     assert [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends, strict=True)] == plain
     assert len(set(words.hashes.tolist())) == len(set(plain))
+
+
+def test_operators_accept_clashing_columns_and_repeated_rows(spark):
+    # Invented rows whose extra columns carry the names that the operators use inside.
+    rows = [(1, "a b c", "s", 1, 2.0, "x")] * 3 + [(2, None, None, None, None, None), (None, "", "s", 1, 2.0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, score double, mark string")
+    labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, quality int")
+    assert passages.accepted(docs, passages.fit(docs, labels), 0.3).collect() == docs.collect()
+    assert passages.score(docs, None).count() == len(rows)
+    assert quality_rules.apply_rules(docs, quality_rules.fit(docs, labels)).where("base_failed").count() == len(rows)
+    assert mixing.mixed(docs).columns == docs.columns
+    assert mixing.mix(docs).count() == len(rows)
+    assert secret_scan.scan(docs, None).where("found = ''").count() == len(rows)
+    assert personal_data.scan(docs, None).where("found = ''").count() == len(rows)
+    assert byte_pairs.encode(docs).columns == [*docs.columns, "token_ids"]
+    pages = spark.createDataFrame([(1, "u", None, "old"), (1, "u", None, "old")], "page_id long, url string, html string, text string")
+    assert [r["text"] for r in main_text.extract(pages).collect()] == ["", ""]
+
+
+def test_operators_accept_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert passages.accepted(docs, passages.fit(docs, labels), 0.3).isEmpty()
+    assert quality_rules.apply_rules(docs, quality_rules.fit(docs, labels)).isEmpty()
+    assert mixing.mixed(docs).isEmpty()
+    assert byte_pairs.encode(docs, decoded_column="decoded").isEmpty()
+    assert secret_scan.scan(docs, secret_scan.fit(docs)).isEmpty()
+    assert personal_data.scan(docs, personal_data.fit(docs)).isEmpty()
