@@ -1,14 +1,15 @@
 """Personal data in texts: fixed patterns, and a character-level bidirectional LSTM with a CRF.
 
-E-mail addresses, IP addresses, card and phone numbers all hold a digit or an "@".
-The network reads every stretch of text around such characters, in overlapping
-windows; text without them cannot hold any of the four kinds and is not read. Where
-windows overlap, each character takes the scores of the window in which it stands
-further from the edge, and each stretch is then decoded as one sequence.
+The network reads texts in overlapping windows, each character taking the scores of the
+window in which it stands further from the edge, and a text is decoded as one sequence.
+All four kinds hold a digit, an "@" or a written-out "at" or "dot". Reading starts at
+these signs and goes on both ways until a character has no tag in the best path whatever
+the rest of the text says, so the spans are those of a reading of the whole text.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -27,10 +28,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP_ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SIGNS = re.compile(r"[0-9@]")
+# Addresses in any script, also written out as "name at host dot org" or "name (at) host.org".
+AT, DOT = r"(?:@|\s?[\[(]at[\])]\s?)", r"(?:\.|\s?[\[(]dot[\])]\s?)"
+HOST = re.compile(rf"{AT}[\w-]+(?:{DOT}[\w-]+)+|\sat\s[\w-]+(?:\sdot\s[\w-]+)+", re.IGNORECASE)
+WRITTEN_OUT = ((" at ", " dot "), (" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "."))
+# Every span that is one of the four kinds has one of these.
+SIGNS = re.compile(r"[0-9@]|[\[(]at[\])]|\sdot\b", re.IGNORECASE)
+ENDINGS = ("com", "org", "net", "de", "fr", "es", "info", "eu")
 HINT = r"@[A-Za-z0-9-]+\.|[0-9]+\.[0-9]+\.[0-9]+\.[0-9]|[0-9]{16}|\+[0-9]"
 
-WINDOW, OVERLAP, MARGIN = 64, 32, 16
+WINDOW, OVERLAP = 64, 32
+BLOCK = 1024  # windows at a time
+SURE = 0.01  # lead in score that rounding cannot turn
 HIDDEN, CHARACTERS = 12, 128  # all characters beyond ASCII share number 127
 
 Model = dict[str, np.ndarray]
@@ -60,7 +69,7 @@ def emails(text: str) -> list[Span]:
 
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns by kind, then start."""
-    if not SIGNS.search(text):
+    if not re.search("[0-9@]", text):
         return []
     found = emails(text)
     found += [("ip", *m.span()) for m in IP_ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
@@ -72,12 +81,23 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def address(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The whole e-mail address, however it is written, whose middle the network found in a span."""
+    for place in re.finditer(r"@|\s?[\[(]at|\sat\s", text[start:end], re.IGNORECASE):
+        host = HOST.match(text, start + place.start())
+        if host:
+            first = host.start()
+            while first and (text[first - 1].isalnum() or text[first - 1] in "._%+-"):
+                first -= 1
+            if first < host.start():
+                return first, host.end()
+    return None
+
+
 def plausible(kind: str, text: str) -> bool:
-    """Whether a span that the network found can be what it says, however it is written."""
+    """Whether a number that the network found can be what it says, however it is written."""
     numbers = re.findall("[0-9]+", text)
     digits = "".join(numbers)
-    if kind == "email":
-        return "@" in text and "." in text.partition("@")[2]
     if kind == "ip":
         return len(numbers) == 4 and all(len(n) < 4 and int(n) < 256 for n in numbers)
     if kind == "card":
@@ -130,10 +150,35 @@ def window_scores(p: Model, x: np.ndarray) -> np.ndarray:
     return both @ p["out"] + p["bias"]
 
 
+def other_addresses(samples: list[str]) -> Iterator[Span]:
+    """Samples with another e-mail address in place of theirs, and where it stands.
+
+    The fixed patterns mark plain addresses only. These are made of the samples' own
+    words, in any script, and most are written out, such as "name at host dot org".
+    """
+    pick = random.Random(5)
+    words = sorted({word for text in samples for word in text.lower().split() if word.isalpha()})
+    for text in samples if words else []:
+        for _, start, end in emails(text)[:1]:
+            for at, dot in [("@", "."), *WRITTEN_OUT[:2], ("@", "."), *WRITTEN_OUT[2:]]:
+                name, host = (pick.choice("-._" if at == "@" else " -").join(pick.choices(words, k=pick.randint(1, 3))) for _ in range(2))
+                ending = text[start:end].rpartition(".")[2] if pick.random() < 0.5 else pick.choice(ENDINGS)
+                address = name.replace(" ", ".") + at + host.replace(" ", dot).replace("_", "-") + dot + ending
+                yield text[:start] + address + text[end:], start, start + len(address)
+
+
 def fit(docs: DataFrame, most: int = 800, epochs: int = 12) -> Model | None:
     """Train on excerpts of at most ``most`` documents, labelled by the fixed patterns; None if they hold no case."""
     windows, tags = [], []
-    for text in excerpts(docs, HINT, pattern_spans, most, WINDOW):
+    samples = excerpts(docs, HINT, pattern_spans, most, WINDOW)
+    for text, start, end in other_addresses(samples):
+        truth = np.zeros(len(text), np.int64)
+        truth[start:end] = 1 + KINDS.index("email")
+        begin = max(0, min((start + end - WINDOW) // 2, len(text) - WINDOW))
+        if len(text) >= WINDOW:
+            windows.append(characters(text)[begin : begin + WINDOW])
+            tags.append(truth[begin : begin + WINDOW])
+    for text in samples:
         codes = characters(text)
         truth = np.zeros(len(codes), np.int64)
         for kind, start, end in reversed(pattern_spans(text)):
@@ -145,11 +190,11 @@ def fit(docs: DataFrame, most: int = 800, epochs: int = 12) -> Model | None:
     if not tags or not np.any(tags):
         return None
     x, truth = np.array(windows), np.array(tags)
-    random = np.random.default_rng(11)
+    normal = np.random.default_rng(11).normal
     kinds = len(KINDS) + 1
 
     def layer(*shape: int) -> np.ndarray:
-        return (random.normal(size=shape) / np.sqrt(HIDDEN)).astype(np.float32)
+        return (normal(size=shape) / np.sqrt(HIDDEN)).astype(np.float32)
 
     start = {f"in_{way}": layer(CHARACTERS, 4 * HIDDEN) for way in ("on", "back")}
     start |= {f"again_{way}": layer(HIDDEN, 4 * HIDDEN) for way in ("on", "back")}
@@ -172,53 +217,88 @@ def fit(docs: DataFrame, most: int = 800, epochs: int = 12) -> Model | None:
     return minimise(start, gradients, len(x), epochs, batch=64, rate=0.02)
 
 
-def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of a text within ``MARGIN`` characters of a digit or "@"; near ones are joined."""
-    found: list[tuple[int, int]] = []
-    for sign in SIGNS.finditer(text):
-        start, end = max(0, sign.start() - MARGIN), min(len(text), sign.end() + MARGIN)
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], end)
-        else:
-            found.append((start, end))
-    return found
+def untagged(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Whether the middle character of each sequence (n, length, tags) has no tag in the best path, whatever surrounds it."""
+
+    def lead(part: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        # By how much no tag beats each tag at the last character, at least, over all tags of the first.
+        best = np.where(np.eye(len(steps), dtype=bool), np.float32(0), np.float32(-np.inf))[None]
+        for t in range(1, part.shape[1]):
+            best = (best[..., None] + steps).max(2) + part[:, t, None]
+        return (best[:, :, :1] - best).min(1)
+
+    middle = scores.shape[1] // 2
+    twice = scores[:, middle, :1] - scores[:, middle]
+    leads = lead(scores[:, : middle + 1], moves) + lead(scores[:, : middle - 1 : -1], moves.T) - twice
+    return (leads[:, 1:] > SURE).all(1)
 
 
 def model_spans(texts: list[str], p: Model) -> list[list[Span]]:
-    """Spans that the network finds in each text."""
+    """Spans that the network finds in each text, the same as if it read every window."""
     result: list[list[Span]] = [[] for _ in texts]
-    parts = [(number, a, b) for number, text in enumerate(texts) for a, b in stretches(text)]
-    if not parts:
+    signs = [np.array([m.start() for m in SIGNS.finditer(text)], np.int64) for text in texts]
+    numbers = [number for number, places in enumerate(signs) if len(places)]
+    if not numbers:
         return result
-    bounds = np.concatenate([[0], np.cumsum([b - a for _, a, b in parts])])
-    codes = np.concatenate([characters(texts[number][a:b]) for number, a, b in parts])
-    # Windows start every OVERLAP characters of a stretch; the space behind its end is blank.
+    codes = np.concatenate([characters(texts[number]) for number in numbers])
+    bounds = np.cumsum([0, *(len(texts[number]) for number in numbers)])
+    # Windows start every OVERLAP characters of a text; the space behind its end is blank.
     counts = np.maximum(-(-(np.diff(bounds) - OVERLAP) // OVERLAP), 1)
-    owner = np.repeat(np.arange(len(parts)), counts)
-    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner = np.repeat(np.arange(len(numbers)), counts)
+    before = np.cumsum(counts) - counts
+    inner = np.arange(len(owner)) - before[owner]
     first, end = bounds[owner] + inner * OVERLAP, bounds[owner + 1]
-    scores = np.zeros((len(codes), p["bias"].size), np.float32)
+    # The first quarter of a window belongs to the one before, the last to the one after, unless there is none.
     quarter = (WINDOW - OVERLAP) // 2
-    for start in range(0, len(first), 4096):
-        block = slice(start, start + 4096)
-        places = first[block, None] + np.arange(WINDOW)
-        inside = places < end[block, None]
-        values = window_scores(p, np.where(inside, codes[np.minimum(places, len(codes) - 1)], 32))
-        # The first quarter belongs to the window before, unless there is none.
-        own = inside & ((np.arange(WINDOW) >= quarter) | (inner[block, None] == 0))
-        scores[places[own]] = values[own]
-    tags = chains.decode(scores, bounds, p["moves"])
-    edges = np.union1d(np.flatnonzero(np.diff(tags)) + 1, bounds)
+    own_first = np.where(inner == 0, first, first + quarter)
+    own_end = np.where(inner == counts[owner] - 1, end, first + quarter + OVERLAP)
+    places = np.concatenate([bounds[i] + signs[number] for i, number in enumerate(numbers)])
+    holds = np.zeros(len(owner), bool)
+    holds[np.searchsorted(own_first, places, side="right") - 1] = True
+
+    scores = np.zeros((len(codes), p["bias"].size), np.float32)
+    read, todo = np.zeros(len(owner), bool), np.flatnonzero(holds)
+    while len(todo):
+        read[todo] = True
+        further = []
+        for start in range(0, len(todo), BLOCK):
+            block = todo[start : start + BLOCK]
+            at = first[block, None] + np.arange(WINDOW)
+            values = window_scores(p, np.where(at < end[block, None], codes[np.minimum(at, len(codes) - 1)], 32))
+            own = (at >= own_first[block, None]) & (at < own_end[block, None])
+            scores[at[own]] = values[own]
+            whole = first[block] + quarter + OVERLAP <= end[block]
+            closed = ~holds[block] & whole & untagged(values[:, quarter : quarter + OVERLAP], p["moves"])
+            further.append(block[~closed])
+        edge = np.concatenate(further)
+        todo = np.union1d(edge[inner[edge] > 0] - 1, edge[inner[edge] < counts[owner[edge]] - 1] + 1)
+        todo = todo[~read[todo]]
+
+    # Windows that follow each other in a text are decoded as one sequence.
+    chosen = np.flatnonzero(read)
+    opens = np.concatenate([[True], (np.diff(chosen) > 1) | (inner[chosen[1:]] == 0)])
+    starts, ends = own_first[chosen[opens]], own_end[chosen[np.append(opens[1:], True)]]
+    lines = np.concatenate([[0], np.cumsum(ends - starts)])
+    kept = np.arange(lines[-1]) + np.repeat(starts - lines[:-1], ends - starts)
+    tags = chains.decode(scores[kept], lines, p["moves"])
+    edges = np.union1d(np.flatnonzero(np.diff(tags)) + 1, lines)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         if tags[a]:
-            part = int(np.searchsorted(bounds, a, side="right")) - 1
-            number, start, _ = parts[part]
-            span = start + a - bounds[part], start + b - bounds[part]
-            kind, whole = KINDS[tags[a] - 1], texts[number]
-            # A part of a longer word or number is none of the four kinds.
-            cut = any(0 < edge < len(whole) and whole[edge - 1 : edge + 1].isalnum() for edge in span)
-            if not cut and plausible(kind, whole[span[0] : span[1]]):
-                result[number].append((kind, int(span[0]), int(span[1])))
+            text = int(np.searchsorted(bounds, kept[a], side="right")) - 1
+            start = int(kept[a] - bounds[text])
+            number, span = numbers[text], (start, start + b - a)
+            kind, whole_text = KINDS[tags[a] - 1], texts[number]
+            if not SIGNS.search(whole_text, *span):
+                continue
+            if kind == "email":
+                found = address(whole_text, *span)
+                if found and (kind, *found) not in result[number][-1:]:
+                    result[number].append((kind, *found))
+                continue
+            # A part of a longer word or number is none of the other kinds.
+            cut = any(0 < place < len(whole_text) and whole_text[place - 1 : place + 1].isalnum() for place in span)
+            if not cut and plausible(kind, whole_text[slice(*span)]):
+                result[number].append((kind, *span))
     return result
 
 

@@ -128,6 +128,23 @@ def test_personal_data_model_finds_spans_by_itself(labelled):
     assert sum(hits) > 0.9 * len(hits)
 
 
+def test_personal_data_model_reads_whole_texts(labelled, monkeypatch):
+    model = personal_data.fit(labelled.select("doc_id", "text"))
+    # Invented addresses that no fixed pattern marks, far longer than the samples' on both sides of the "@".
+    addresses = ["info@münchner-verkehrsgesellschaft.de", "straßenbahnauskunft.innenstadt@münchner-verkehrsgesellschaft.de"]
+    filler = "nistra oesan rient aos stoi " * 20
+    texts = [f"{filler}{address} {filler}" for address in addresses] + [f"{filler}anna (at) tonirase (dot) org {filler}"]
+    found = personal_data.model_spans(texts, model)
+    assert [[text[a:b] for _, a, b in spans] for text, spans in zip(texts, found, strict=True)] == [
+        *([address] for address in addresses),
+        ["anna (at) tonirase (dot) org"],
+    ]
+    texts += [r["text"] for r in labelled.where("doc_id < 60").collect()] + ["", "1", "a1b2" * 50, filler + "7"]
+    found = personal_data.model_spans(texts, model)
+    monkeypatch.setattr(personal_data, "untagged", lambda scores, moves: scores[:, 0, 0] > float("inf"))
+    assert personal_data.model_spans(texts, model) == found  # every window is read
+
+
 def test_words_match_plain_split():
     texts = ["a b", "", None, "c d\x0be", "long" * 400_000 + " x", "tail"]
     words = split_words(pa.array(texts))
