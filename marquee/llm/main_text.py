@@ -37,7 +37,8 @@ BLOCK_TAGS = frozenset(
 )
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Places that hold no article text, by tag and by word of a class, id or role.
+# Places that hold no article text, by tag and by class, id or role. Such a name is made of these words
+# and of PLAIN_WORDS only: "site-footer" is one, "has-sidebar" and "no-comments" are not.
 ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav select option textarea title".split())
 ASIDE_WORDS = frozenset(
     """ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments
@@ -45,7 +46,13 @@ ASIDE_WORDS = frozenset(
     newsletter notice notices notification popup promo promoted promotion related replies search share sharing
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+PLAIN_WORDS = frozenset(
+    """area article bar block bottom box button buttons container entry form global group icons inner item items
+    links list main media message page post posts primary secondary section signup site slot stories top unit
+    widgets wrap wrapper""".split()
+)
 ARTICLE_TAGS = frozenset({"article", "main"})
+NAMED, FIRM = 1, 2  # a place without article text by its name only, or by its tag or because it is hidden
 
 # A comment, an element whose content is no text, a tag, or a declaration.
 MARKUP = re.compile(
@@ -68,30 +75,40 @@ class Block:
     aside: bool
     article: int  # which article it is part of, 0 for none
     heading: bool
+    doubtful: bool  # part of an article that stands in a place whose name speaks against it
+
 
+def _aside_name(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLAIN_WORDS
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+
+def _aside(tag: str, attributes: str, in_article: bool) -> int:
+    """NAMED or FIRM for an element without article text, 0 for others."""
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+        return FIRM
     if not attributes or tag in {"html", "body"} | ARTICLE_TAGS:
-        return False
-    words = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(ASIDE_WORDS.intersection(re.split(r"[^a-z]+", words))) or bool(HIDDEN.search(attributes))
+        return 0
+    if HIDDEN.search(attributes):
+        return FIRM
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split()
+    return NAMED if any(map(_aside_name, names)) else 0
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space joined."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []  # tag, inside a place without article text, article
+    stack: list[tuple[str, int, int, bool]] = []  # tag, kind of place without article text, article, doubtful
     parts: list[str] = []
     links: list[str] = []
-    aside, article, articles, in_link, heading = False, 0, 0, False, False
+    aside, article, doubtful = 0, 0, False
+    articles, in_link, heading = 0, False, False
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(links)).split()))
-            found.append(Block(text, linked, aside, article, heading))
+            found.append(Block(text, linked, aside > 0, article, heading, doubtful))
         parts.clear()
         links.clear()
 
@@ -118,25 +135,31 @@ def blocks(page: str) -> list[Block]:
                 if any(entry[0] in BLOCK_TAGS for entry in stack[depth:]):
                     close_block()
                 del stack[depth:]
-                aside, article = stack[-1][1:] if stack else (False, 0)
+                aside, article, doubtful = stack[-1][1:] if stack else (0, 0, False)
         elif tag not in VOID_TAGS and not match["attributes"].endswith("/"):
             if tag == "p" and stack and stack[-1][0] == "p":
                 stack.pop()  # a paragraph ends where the next one starts
-                aside, article = stack[-1][1:] if stack else (False, 0)
-            inner = aside or _is_aside(tag, match["attributes"], article > 0)
+                aside, article, doubtful = stack[-1][1:] if stack else (0, 0, False)
+            inner = max(aside, _aside(tag, match["attributes"], article > 0))
             if inner != aside:
                 close_block()
             if tag in ARTICLE_TAGS and not article:
                 articles += 1
                 article = articles
+                if inner == NAMED:
+                    inner, doubtful = 0, tag == "article"
             aside = inner
-            stack.append((tag, aside, article))
+            stack.append((tag, aside, article, doubtful))
         if tag in HEADINGS:
             heading = not match["end"]
         elif tag in BLOCK_TAGS:
             heading = False
     add(page[last:])
     close_block()
+    # Beside the article of a page, those in such places are comments or teasers; alone, they are its article.
+    if any(block.article and not block.aside and not block.doubtful for block in found):
+        for block in found:
+            block.aside |= block.doubtful
     return found
 
 

@@ -38,6 +38,9 @@ def test_token_round_trip(spark):
             "<aside>More of the same</aside><section id=comments><p>I like it</section></article><footer>All rights",
             "On & off The cat is on the mat and the dog is in the house with all of the other animals. So it is.",
         ),
+        ("<div class='content has-sidebar'><div class='post no-comments'><article><p>Short.</p></article></div></div>", "Short."),
+        ("<div class='sidebar'><article><p>Short.</p><div class=ad>Buy</div></article></div><div class=site-footer>All</div>", "Short."),
+        ("<main><p>Short.</p></main><div id=comments><article><p>I like it</article></div>", "Short."),
         ("<article><p>Short.</p><script>if (a<b) '</p>'</script><!-- no --><p>Too.</p></article><form>Name</form>", "Short. Too."),
     ],
 )
