@@ -163,8 +163,25 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for article text, False for anything else, None if the block is too short to say."""
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words, and of words."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words), len(words)
+
+
+def listed_language(page_blocks: list[Block]) -> bool:
+    """Whether the long blocks of a page, taken together, are in a language of the stop words."""
+    texts = [b.text for b in page_blocks if not b.aside and len(b.text) >= SHORT_CHARS and b.link_chars <= LINK_DENSITY * len(b.text)]
+    stops, words = _stop_words(" ".join(texts))
+    return stops >= STOP_DENSITY * words
+
+
+def first_pass(block: Block, listed: bool = True) -> bool | None:
+    """True for article text, False for anything else, None if the block is too short to say.
+
+    Stop words say nothing about a page that is not in a ``listed`` language: there,
+    every long block with few links is article text.
+    """
     if block.aside:
         return False
     if block.link_chars > LINK_DENSITY * len(block.text):
@@ -172,9 +189,8 @@ def first_pass(block: Block) -> bool | None:
         return None if block.article else False
     if len(block.text) < SHORT_CHARS:
         return None
-    words = block.text.lower().split()
-    dense = sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
-    return True if dense else None if block.article else False
+    stops, words = _stop_words(block.text)
+    return True if not listed or stops >= STOP_DENSITY * words else None if block.article else False
 
 
 def labels(page_blocks: list[Block]) -> list[bool]:
@@ -185,7 +201,8 @@ def labels(page_blocks: list[Block]) -> list[bool]:
     follows the block after it, other text the block before it. Without any decided
     neighbour, the text of an article is kept and other text is not.
     """
-    decided = [first_pass(block) for block in page_blocks]
+    listed = listed_language(page_blocks)
+    decided = [first_pass(block, listed) for block in page_blocks]
     n = len(decided)
     before: list[int | None] = [None] * n
     after: list[int | None] = [None] * n

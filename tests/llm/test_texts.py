@@ -41,6 +41,7 @@ def test_token_round_trip(spark):
         ("<div class='content has-sidebar'><div class='post no-comments'><article><p>Short.</p></article></div></div>", "Short."),
         ("<div class='sidebar'><article><p>Short.</p><div class=ad>Buy</div></article></div><div class=site-footer>All</div>", "Short."),
         ("<main><p>Short.</p></main><div id=comments><article><p>I like it</article></div>", "Short."),
+        ("<nav>Меню</nav><div><h1>Море</h1><p>" + "Сегодня над морем стоит туман. " * 4 + "</div>", "Море" + " Сегодня над морем стоит туман." * 4),
         ("<article><p>Short.</p><script>if (a<b) '</p>'</script><!-- no --><p>Too.</p></article><form>Name</form>", "Short. Too."),
     ],
 )
