@@ -1,11 +1,11 @@
-"""Passages that occur more than once in a corpus, found by seeds that are extended.
+"""Passages that occur more than once in a corpus, found by counting seeds and windows.
 
 A passage counts from ``window`` words on. Every window of that length picks a seed,
 the smallest hash among its eight-word sequences, so equal windows have equal seeds
 (winnowing; Schleimer, Wilkerson and Aiken, 2003). Neighbouring windows mostly pick
 the same seed and form a run, about one per fourteen words.
 
-Runs whose seed occurs nowhere else are dropped. The others are extended: if all runs
+Runs whose seed occurs nowhere else are dropped. For the others, if all runs
 of a seed read the same from end to end, all of their windows repeat. Where they
 differ, their windows are compared one by one, each distinct run once however often
 it occurs. Joined windows are the maximal repeats. Seeds and windows are counted,
