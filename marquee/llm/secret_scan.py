@@ -159,8 +159,8 @@ def tagged_spans(texts: list[str], words: Words, model: Model) -> list[list[Span
         start = len(words.data[begin : words.starts[first]].tobytes().decode())
         found = words.data[words.starts[first] : words.ends[last]].tobytes().decode()
         core = re.search(r"[^\W_](?:.*[^\W_])?", found, re.DOTALL)
-        # Plain words are no secrets, wherever they stand.
-        if core and len(core[0]) >= LEAST_LENGTH and not re.fullmatch(r"[^\W\d_]+|[0-9]+", core[0]):
+        # The field alone decides on words of letters or digits only: they can be passphrases or numeric keys.
+        if core and len(core[0]) >= LEAST_LENGTH:
             result[text].append(("model", start + core.start(), start + core.end()))
     return result
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -123,6 +124,15 @@ def test_scans_keep_pattern_spans(labelled):
         assert scan.fit(docs.limit(0)) is None
 
 
+def test_secrets_of_letters_or_digits_only():
+    # An invented passphrase and numeric key, and a field that tags every word.
+    texts = ["(correcthorsebatterystaplecorrect) a 83920174650192837465839201746501"]
+    model = {name: np.zeros((size, 3), np.float32) for name, size in secret_scan.TABLES.items()}
+    model |= {"bias": np.array([0, 1, 0], np.float32), "moves": np.zeros((3, 3), np.float32)}
+    found = secret_scan.tagged_spans(texts, split_words(pa.array(texts)), model)
+    assert found == [[("model", 1, 33), ("model", 37, 69)]]
+
+
 def test_personal_data_model_finds_spans_by_itself(labelled):
     docs = labelled.select("doc_id", "text")
     model = personal_data.fit(docs)
