@@ -16,6 +16,7 @@ from marquee.llm import (
     near_copies,
     passages,
     personal_data,
+    phrases,
     quality_rules,
     repeats,
     secret_scan,
@@ -102,3 +103,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the personal data in its text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return _span_report(personal_data.scan(docs, personal_data.fit(docs)), personal_data.KINDS)
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words belong together most, with their counts."""
+    return phrases.collocations(_table(spark, folder, "documents"))
