@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.llm import (
     byte_pairs,
     exact_copies,
+    fingerprints,
     main_text,
     mixing,
     near_copies,
@@ -108,3 +109,9 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per language: the 2,000 phrases whose words belong together most, with their counts."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint in hexadecimal, and how alike those of an edited version and of the next document are."""
+    compared = fingerprints.compare_edited(_table(spark, folder, "documents"))
+    return compared.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
