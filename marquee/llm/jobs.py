@@ -5,6 +5,8 @@ Each takes (spark, folder), reads a whole table and returns its full result.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marquee.llm import (
     exact_copies,
     fingerprints,
     main_text,
+    manifest,
     mixing,
     near_copies,
     passages,
@@ -115,3 +118,27 @@ def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal, and how alike those of an edited version and of the next document are."""
     compared = fingerprints.compare_edited(_table(spark, folder, "documents"))
     return compared.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
+
+
+def manifest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its digests in the manifest, and whether the manifest still vouches for it.
+
+    To show that changes are noticed, about every fifth document is checked with its
+    capital letters A-Z made small.
+    """
+    docs = _table(spark, folder, "documents")
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+        manifest.leaf(*values, F.translate("text", ascii_uppercase, ascii_lowercase)),
+    )
+    leaves = docs.select("doc_id", "source", manifest.leaf(*values, F.col("text")).alias("leaf"), changed.alias("changed"))
+    proofs = manifest.prove(leaves, F.col("leaf"))
+    return proofs.select(
+        F.col("row.doc_id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("witness")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("row.changed", "leaf"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
