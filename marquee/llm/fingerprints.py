@@ -188,7 +188,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(pa.schema(columns)))
         for columns in (COMPARED, EDGES)
     )
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = rows.repartitionByRange("doc_id").sortWithinPartitions(*order)
     compared = stored(rows.mapInArrow(_compare_runs, f"{result}, {edges}"), "compared")
 
     # Two texts for each run, so the window only orders as many numbers as there were tasks.
