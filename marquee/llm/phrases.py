@@ -34,7 +34,7 @@ LONGEST = 4
 # A filter has this many bits, as a power of two: 16 MB.
 FILTER_BITS = 27
 # Text that fills a shard, and hashes that a range holds on average.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 RANGE_HASHES = 4_000_000
 
 # Characters that end a piece of text, besides line ends; no phrase crosses them.
