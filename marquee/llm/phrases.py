@@ -1,7 +1,7 @@
 """Word sequences that belong together: frequent phrases of a corpus, ranked per language.
 
 Phrases are mined shard by shard (SON; Savasere, Omiecinski and Navathe, 1995). Each
-shard, a bounded run of words, counts everything that occurs in it; what the shards
+shard, a few megabytes of text, counts everything that occurs in it; what the shards
 report is united, and the phrases that may be frequent are then counted exactly:
 
 1. Shards count words and word pairs by hash. The sums say which may be frequent.
@@ -33,8 +33,7 @@ from marquee.llm.words import Words, mixed, sequence_hashes, split_words, text_b
 LONGEST = 4
 # A filter has this many bits, as a power of two: 16 MB.
 FILTER_BITS = 27
-# Text that fills a shard, and hashes that a range holds on average.
-SHARD_BYTES = 8 << 20
+# Hashes that a range holds on average.
 RANGE_HASHES = 4_000_000
 
 # Characters that end a piece of text, besides line ends; no phrase crosses them.
@@ -46,8 +45,8 @@ PLAIN[list(BREAKS)] = ord("\n")
 class Shard:
     """Words of some texts, the piece each stands in, and its language."""
 
-    def __init__(self, texts: pa.Table):
-        offsets, data = text_bytes(texts["text"].combine_chunks())
+    def __init__(self, texts: pa.RecordBatch):
+        offsets, data = text_bytes(texts["text"])
         plain = PLAIN[data]
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(plain)]
         self.words: Words = split_words(pa.Array.from_buffers(pa.string(), texts.num_rows, buffers), fold=True)
@@ -89,19 +88,6 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """Texts taken together until they fill a shard."""
-    held, size = [], 0
-    for batch in small_batches(batches, "text"):
-        held.append(batch)
-        size += batch.nbytes
-        if size >= SHARD_BYTES:
-            yield Shard(pa.Table.from_batches(held))
-            held, size = [], 0
-    if held:
-        yield Shard(pa.Table.from_batches(held))
-
-
 def _range_bits(words: int) -> int:
     """Ranges of hashes, as a power of two, that keep each to about RANGE_HASHES."""
     return min(FILTER_BITS - 3, max(3, (2 * words // RANGE_HASHES).bit_length()))
@@ -115,7 +101,7 @@ def frequent_filter(texts: DataFrame, lengths: tuple[int, ...], filters: dict[in
     bits, most = _range_bits(words), min(support, 65_535)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in map(Shard, small_batches(batches, "text")):
             hashes = np.concatenate([shard.likely(length, filters)[1] for length in lengths])
             keys, times = np.unique(hashes >> np.uint64(32 - bits), return_counts=True)
             edges = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
@@ -161,7 +147,7 @@ def count_phrases(texts: DataFrame, support: int, longest: int = LONGEST) -> tup
         filters |= dict.fromkeys(longer, frequent_filter(texts, tuple(longer), filters, support, size // 6))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in map(Shard, small_batches(batches, "text")):
             totals = np.bincount(shard.lang, minlength=len(shard.langs))
             langs, phrases, lengths, times = [*shard.langs], [None] * len(totals), [0] * len(totals), [*totals]
             for length in range(1, longest + 1):
