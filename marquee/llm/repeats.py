@@ -149,13 +149,14 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, text_column: str = "text
         "texts",
     )
     runs = texts.select("key", "copies", F.explode("runs").alias("run")).select("key", "copies", "run.*")
+    # Counts are stored before they are joined: only then can Spark split a very frequent seed.
     seeds = (
         runs.groupBy("seed")
         .agg(F.sum("copies").alias("times"), F.min("span").alias("low"), F.max("span").alias("high"))
         .where("times > 1")
         .select("seed", (F.col("low") < F.col("high")).alias("differs"))
     )
-    runs = stored(runs.join(seeds, "seed"), "runs")
+    runs = stored(runs.join(stored(seeds, "seeds"), "seed"), "runs")
     affected = stored(
         rows.join(runs.select("key").distinct(), "key", "left_semi")
         .dropDuplicates(["key"])
@@ -164,17 +165,18 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, text_column: str = "text
     )
 
     # Distinct runs of the seeds whose runs differ, each with one place where it stands.
-    kinds = (
+    kinds = stored(
         runs.where("differs")
         .groupBy("seed", "span", "windows")
-        .agg(F.sum("copies").alias("times"), F.min(F.struct("key", "first")).alias("place"))
+        .agg(F.sum("copies").alias("times"), F.min(F.struct("key", "first")).alias("place")),
+        "kinds",
     )
     chosen = kinds.groupBy("place.key").agg(
         F.collect_list(F.struct(F.col("place.first").alias("first"), "windows", "times")).alias("runs")
     )
     windows = stored(_windows(affected.join(chosen, "key").select("at", "text", "runs"), window), "windows")
     again = windows.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window")
-    single = windows.where("times = 1").join(again, "window").select("at", "first", (F.col("first") + window).alias("end"))
+    single = windows.where("times = 1").join(stored(again, "windows"), "window").select("at", "first", (F.col("first") + window).alias("end"))
 
     often = kinds.where("times > 1").select("seed", "span", "windows")
     whole = runs.where("not differs").select("key", "first", "windows").unionByName(
@@ -211,11 +213,14 @@ def cut(texts: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, text_column: str = "text") -> DataFrame:
     """``docs`` with every repeated passage cut from ``text_column``; other texts stay as they are."""
-    shorter = cut(find_repeats(docs, window, text_column)[1]).withColumnRenamed("key", "_key")
-    text = docs[f"`{text_column}`"]
-    joined = docs.join(shorter, text_key(text) == F.col("_key"), "left")
+    row = F.struct(*[docs[f"`{name}`"] for name in docs.columns])
+    text = F.col("row").getField(text_column)
+    joined = docs.select(row.alias("row"), text_key(docs[f"`{text_column}`"]).alias("key")).join(
+        cut(find_repeats(docs, window, text_column)[1]), "key", "left"
+    )
     columns = [
-        F.coalesce("kept_text", text).alias(name) if name == text_column else docs[f"`{name}`"] for name in docs.columns
+        F.coalesce("kept_text", text).alias(name) if name == text_column else F.col("row").getField(name).alias(name)
+        for name in docs.columns
     ]
     return joined.select(*columns)
 

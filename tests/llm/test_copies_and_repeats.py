@@ -95,3 +95,5 @@ def test_filters_keep_columns(spark, rows):
     for smaller in (exact_copies.without_copies(docs), near_copies.without_near_copies(docs), repeats.without_repeats(docs)):
         assert smaller.columns == docs.columns
         assert 0 < smaller.count() <= docs.count()
+    clashing = docs.withColumnsRenamed({"kept": "kept_text", "row": "key"})
+    assert [r["kept_text"] for r in repeats.without_repeats(clashing).where("doc_id = 0").collect()] == ["other"]
