@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -39,7 +40,7 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Places that hold no article text, by tag and by class, id or role. Such a name is made of these words
 # and of PLAIN_WORDS only: "site-footer" is one, "has-sidebar" and "no-comments" are not.
-ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav select option textarea title".split())
+ASIDE_TAGS = frozenset("aside button dialog footer head menu nav select option textarea title".split())
 ASIDE_WORDS = frozenset(
     """ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation
@@ -52,18 +53,23 @@ PLAIN_WORDS = frozenset(
     widgets wrap wrapper""".split()
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
+# End tags may be left out: these start tags end an open element, if none of SCOPES lies between. Others end a paragraph.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+SCOPES = frozenset("article aside button dl main ol table ul".split())
 NAMED, FIRM = 1, 2  # a place without article text by its name only, or by its tag or because it is hidden
 
-# A comment, an element whose content is no text, a tag, or a declaration.
+# A comment, an empty drawing, an element whose content is no text, a tag, or a declaration.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+NOSCRIPT = re.compile(r"</?noscript\b[^>]*>", re.IGNORECASE)
 
 
 @dataclass
@@ -85,20 +91,34 @@ def _aside_name(name: str) -> bool:
 
 def _aside(tag: str, attributes: str, in_article: bool) -> int:
     """NAMED or FIRM for an element without article text, 0 for others."""
+    if tag == "form":
+        return NAMED  # some pages are one form, article included
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return FIRM
     if not attributes or tag in {"html", "body"} | ARTICLE_TAGS:
         return 0
-    if HIDDEN.search(attributes):
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or UNSEEN.search(values.get("style", "")):
         return FIRM
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split()
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower().split()
     return NAMED if any(map(_aside_name, names)) else 0
 
 
+def _ended(stack: list[tuple[str, int, int, bool]], ends: set[str]) -> int | None:
+    """Place of the innermost open element of ``ends`` that is in scope."""
+    for place in range(len(stack) - 1, -1, -1):
+        if stack[place][0] in ends:
+            return place
+        if stack[place][0] in SCOPES:
+            return None
+    return None
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space joined."""
     found: list[Block] = []
     stack: list[tuple[str, int, int, bool]] = []  # tag, kind of place without article text, article, doubtful
+    opened: Counter[str] = Counter()  # tags on the stack
     parts: list[str] = []
     links: list[str] = []
     aside, article, doubtful = 0, 0, False
@@ -117,6 +137,12 @@ def blocks(page: str) -> list[Block]:
         if in_link:
             links.append(text)
 
+    def leave(place: int) -> tuple[int, int, bool]:
+        """Close all elements from a place of the stack on; where the text after them stands."""
+        opened.subtract(entry[0] for entry in stack[place:])
+        del stack[place:]
+        return stack[-1][1:] if stack else (0, 0, False)
+
     last = 0
     for match in MARKUP.finditer(page):
         if match.start() > last:
@@ -130,16 +156,15 @@ def blocks(page: str) -> list[Block]:
         if tag == "a":
             in_link = not match["end"]
         if match["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
+            if opened[tag] > 0:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag)
                 if any(entry[0] in BLOCK_TAGS for entry in stack[depth:]):
                     close_block()
-                del stack[depth:]
-                aside, article, doubtful = stack[-1][1:] if stack else (0, 0, False)
+                aside, article, doubtful = leave(depth)
         elif tag not in VOID_TAGS and not match["attributes"].endswith("/"):
-            if tag == "p" and stack and stack[-1][0] == "p":
-                stack.pop()  # a paragraph ends where the next one starts
-                aside, article, doubtful = stack[-1][1:] if stack else (0, 0, False)
+            ends = ENDS.get(tag, {"p"}) if tag in BLOCK_TAGS else set()
+            if any(opened[name] > 0 for name in ends) and (place := _ended(stack, ends)) is not None:
+                aside, article, doubtful = leave(place)
             inner = max(aside, _aside(tag, match["attributes"], article > 0))
             if inner != aside:
                 close_block()
@@ -150,6 +175,7 @@ def blocks(page: str) -> list[Block]:
                     inner, doubtful = 0, tag == "article"
             aside = inner
             stack.append((tag, aside, article, doubtful))
+            opened[tag] += 1
         if tag in HEADINGS:
             heading = not match["end"]
         elif tag in BLOCK_TAGS:
@@ -231,7 +257,11 @@ def labels(page_blocks: list[Block]) -> list[bool]:
 def page_text(page: str | None) -> str:
     """Article text of one page: its blocks in page order, joined by one space."""
     found = blocks(page or "")
-    return " ".join(block.text for block, keep in zip(found, labels(found), strict=True) if keep)
+    text = " ".join(block.text for block, keep in zip(found, labels(found), strict=True) if keep)
+    if text or not page or not NOSCRIPT.search(page):
+        return text
+    # Without its scripts, the page shows what it has for readers who run none.
+    return page_text(NOSCRIPT.sub(" ", page))
 
 
 @F.pandas_udf(StringType())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,24 @@ def test_token_round_trip(spark):
         ("<main><p>Short.</p></main><div id=comments><article><p>I like it</article></div>", "Short."),
         ("<nav>Меню</nav><div><h1>Море</h1><p>" + "Сегодня над морем стоит туман. " * 4 + "</div>", "Море" + " Сегодня над морем стоит туман." * 4),
         ("<article><p>Short.</p><script>if (a<b) '</p>'</script><!-- no --><p>Too.</p></article><form>Name</form>", "Short. Too."),
+        ("<article><p>Short.</p><svg class=i /><p>Too.</p><svg><text>No</text></svg></article>", "Short. Too."),
+        ("<form><nav>Home</nav><article><p>Short.</p><form>Name</form></article></form>", "Short."),
+        ("<article><div class='w-full hidden md:block'>Short.</div><div hidden>No</div><p style='display: none'>No</article>", "Short."),
+        ("<nav>Home</nav><noscript><article><p>Short.</p></article></noscript>", "Short."),
+        ("<article><p class=ad>Buy<ul><li class=ad>Buy<li>One<ul><li>Two</ul><li>Three</ul></article>", "One Two Three"),
+        ("<article><table><tr><td class=ad>Buy<td>One<tr class=ad><td>Buy<tr><td>Two</table></article>", "One Two"),
     ],
 )
 def test_page_text(page, text):
     assert main_text.page_text(page) == text
 
 
+def test_unmatched_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text.page_text("<div>" * 16_000 + "</b>" * 16_000 + "<p>x" * 16_000) == ""
+    assert time.process_time() - start < 3
+
+
 def test_mix_meets_targets(spark):
     pick = random.Random(2)
     rows = [(i, "w " * pick.randrange(300), ["a", "b", "c", None][min(i % 7, 3)], 7) for i in range(3000)]
