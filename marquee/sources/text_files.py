@@ -44,14 +44,26 @@ CSV_OPTIONS = {
 }
 
 
+def _first_lines(spark: SparkSession, files: list[str]) -> list[str]:
+    """The first line of every file, one task each, which reads no further."""
+    lines = spark.sparkContext.hadoopFile(
+        ",".join(files),
+        "org.apache.hadoop.mapred.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+        conf={"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)},
+    )
+    return lines.values().mapPartitions(lambda rows: [next(iter(rows), "")]).collect()
+
+
 def read_tsv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:
     """Read a tab-separated export (a file, a folder of shards or a glob), all columns text
     unless ``schema`` is given.
 
-    Columns are bound by header name. Shards may order them differently; each shard's
-    header line is read first, and shards with other names raise an error. With a
+    Columns are bound by header name. Shards may order them differently; one job reads
+    the header lines of all shards first, and shards with other names raise an error. With a
     ``schema`` every header must name its columns in its order, or reading fails.
     """
     settings = {**TSV_READ_OPTIONS, **options}
@@ -61,9 +73,9 @@ def read_tsv(
     files = [unquote(file) for file in spark.read.text(path).inputFiles()]
     if len(files) < 2 or settings["header"] != "true":
         return reader.csv(path)
-    shards: dict[tuple[str, ...], list[str]] = {}
-    for file in files:
-        shards.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    shards: dict[str, list[str]] = {}
+    for file, header in zip(files, _first_lines(spark, files), strict=True):
+        shards.setdefault(header, []).append(file)
     if len(shards) == 1:
         return reader.csv(path)
     first, *others = [reader.csv(same_header) for same_header in shards.values()]
