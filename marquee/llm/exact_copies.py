@@ -8,7 +8,8 @@ at the end only if all of their bytes are equal; no digest is involved.
 
 Each split is a grouped count that Spark combines before its shuffle, so a text
 with a million copies reaches it as one row per task. The counts are stored before
-they are handed back to the copies: only then can Spark split that join.
+they are handed back to the copies: only then can Spark split that join, which is a
+merge at every size.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     shared = rows.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     first = stored(
-        rows.join(stored(shared, "shared"), ["length", "group"], "left").select(
+        rows.join(stored(shared, "shared").hint("merge"), ["length", "group"], "left").select(
             F.monotonically_increasing_id().alias("at"), "row", "length", "group", F.col("n").isNotNull().alias("open")
         ),
         "copies",
@@ -65,7 +66,7 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             F.count(F.lit(1)).alias("n"), F.max(F.struct(doc_id.alias("id"), "at")).alias("best"), F.min("at").alias("next")
         )
         split = stored(
-            keyed.join(stored(groups, "groups"), ["length", "group", "part"]).select(
+            keyed.join(stored(groups, "groups").hint("merge"), ["length", "group", "part"]).select(
                 "at",
                 "row",
                 "length",
