@@ -21,7 +21,7 @@ groups without comparing every pair of a bucket:
    groups that pass this bound are compared.
 
 Counts and other facts about a bucket are stored before they are joined to its members:
-only then can Spark split the join of a very large bucket.
+only then can Spark split the join of a very large bucket, which is a merge at every size.
 
 All comparisons count whole sets, so no link is wrong. A link is lost only if two
 sets agree on no band; at similarity 0.85 that happens to one pair in two million.
@@ -202,7 +202,7 @@ def components(links: DataFrame) -> DataFrame:
 def _contested(members: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one label."""
     labels = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return members.join(stored(labels.where("low < high").select("bucket"), "contested"), "bucket")
+    return members.join(stored(labels.where("low < high").select("bucket"), "contested").hint("merge"), "bucket")
 
 
 def group_near_copies(
@@ -234,7 +234,7 @@ def group_near_copies(
     )
     members = classes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(stored(shared.select("bucket"), "shared"), "bucket").select("node", "bucket"), "buckets")
+    members = stored(members.join(stored(shared.select("bucket"), "shared").hint("merge"), "bucket").select("node", "bucket"), "buckets")
 
     # Full sets of the classes that share a bucket, each read from one of its texts.
     wanted = classes.join(members.select("node").distinct(), "node").select("node", "digest", "mark", "n")
@@ -260,7 +260,7 @@ def group_near_copies(
     middle = members.groupBy("bucket").agg(
         F.min(F.struct((F.col("n") - F.col("most")).alias("own"), F.col("node"))).alias("middle")
     )
-    middle = stored(middle.select("bucket", F.col("middle.node").alias("a")), "middles")
+    middle = stored(middle.select("bucket", F.col("middle.node").alias("a")), "middles").hint("merge")
     members = stored(members.join(middle, "bucket"), "buckets")
     stars = members.select("a", F.col("node").alias("b")).where("a != b").distinct()
     stars = stored(_compared(stars, sets), "stars")
