@@ -23,13 +23,15 @@ def similar_titles(titles: DataFrame, threshold: float = 0.8, min_words: int = 3
     t = titles.select("tconst", F.array_sort(word_set("primaryTitle")).alias("words")).where(
         F.size("words") >= min_words
     )
-    pairs = similar_sets(t.select("words").distinct(), threshold)
-    ta = t.select(F.col("tconst").alias("x"), F.col("words").alias("words_a"))
-    tb = t.select(F.col("tconst").alias("y"), F.col("words").alias("words_b"))
-    across = pairs.join(ta, "words_a").join(tb, "words_b").select(
+    # Words hold no white space, so equal digests mean equal sets.
+    t = t.withColumn("id", F.unhex(F.md5(F.concat_ws(" ", "words"))))
+    pairs = similar_sets(t.select("id", "words").dropDuplicates(["id"]), threshold)
+    ta = t.select(F.col("tconst").alias("x"), F.col("id").alias("a"))
+    tb = t.select(F.col("tconst").alias("y"), F.col("id").alias("b"))
+    across = pairs.join(ta, "a").join(tb, "b").select(
         F.least("x", "y").alias("tconst_a"), F.greatest("x", "y").alias("tconst_b"), "similarity"
     )
-    within = member_pairs(t, "words", "tconst").select(
+    within = member_pairs(t, "id", "tconst").select(
         F.col("a").alias("tconst_a"), F.col("b").alias("tconst_b"), F.lit(1.0).alias("similarity")
     )
     return across.unionByName(within)

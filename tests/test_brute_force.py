@@ -190,6 +190,31 @@ def test_similar_titles_identical_and_near(spark):
     }
 
 
+def test_common_words_do_not_pair_titles(spark):
+    """Invented titles of few and many words, all drawn from 12 or 40 words: parts meet only when nearly equal."""
+    import random
+    from itertools import combinations
+
+    from marquee.operators.set_similarity import part_count, similar_sets
+    from pyspark.sql import functions as F
+
+    pick = random.Random(3)
+    sets = {frozenset(pick.sample(range(12), pick.randrange(3, 7))) for _ in range(150)}
+    for _ in range(30):
+        long = set(pick.sample(range(40), pick.randrange(20, 34)))
+        sets |= {frozenset(long), frozenset(long - set(pick.sample(sorted(long), 3))), frozenset(long ^ {1, 2, 3, 4})}
+    sets = [[f"w{n:02d}" for n in sorted(s)] for s in sets]
+    df = spark.createDataFrame(list(enumerate(sets)), "id int, words array<string>")
+    for threshold in (0.8, 0.65, 1.0):
+        expected = {
+            (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2)
+            if len(set(a) & set(b)) >= threshold * len(set(a) | set(b)) - 1e-9
+        }
+        assert {(r.a, r.b) for r in similar_sets(df, threshold).collect()} == expected
+    # Titles of up to seven words are compared as a whole, not word by word.
+    assert spark.range(1, 8).select(F.max(part_count(F.col("id"), 0.8))).first()[0] == 1
+
+
 def test_character_names_reject_non_string_arrays(spark):
     from marquee.plans import people
 
