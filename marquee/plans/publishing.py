@@ -15,18 +15,25 @@ from marquee.sources.catalog import load_catalog, type_table
 from marquee.sources.text_files import read_csv, read_tsv, write_csv
 
 
-def checked_rows(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def checked_rows(spark: SparkSession, name: str, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """The distinct rows of a table with ``_copies``, how often each arrived, and
-    ``_failed``, its columns that refer to a title or person that does not exist."""
+    ``_failed``, its columns that refer to a title or person that does not exist.
+
+    Only keys are compared with keys. The unknown ones, usually few, are written below
+    ``out_dir`` first, so that their size is known and whole rows need not be moved to find them.
+    """
     raw = tables[name]
     rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     failed = []
     for number, (table, column, target, key) in enumerate(REFERENCES):
         if table == name:
-            found = f"_found_{number}"
-            keys = tables[target].select(F.col(key).alias(found)).distinct()
-            rows = rows.join(keys, F.col(column) == F.col(found), "left")
-            failed.append(F.when(present(column) & F.col(found).isNull(), column))
+            unknown = f"_unknown_{number}"
+            keys = raw.where(present(column)).select(F.col(column).alias(unknown)).distinct()
+            keys = keys.join(tables[target].select(F.col(key).alias(unknown)), unknown, "left_anti")
+            path = f"{out_dir}/{name}.{column}"
+            keys.write.mode("overwrite").parquet(path)
+            rows = rows.join(spark.read.schema(keys.schema).parquet(path), F.col(column) == F.col(unknown), "left")
+            failed.append(F.when(F.col(unknown).isNotNull(), column))
     columns = F.array_compact(F.array(*failed)) if failed else F.array()
     return rows.select(*raw.columns, "_copies", columns.cast("array<string>").alias("_failed"))
 
@@ -35,14 +42,15 @@ def publish_clean_catalog(spark: SparkSession, tables: Mapping[str, DataFrame],
     """Write each table without copies and dangling references, and count what became of its rows.
 
     Folders under ``out_dir``, all replaced by a rerun: ``clean/<table>`` typed,
-    ``quarantine/<table>`` as delivered with the failing references, and
-    ``checked/<table>``, from which both are written so that rows are compared and
+    ``quarantine/<table>`` as delivered with the failing references,
+    ``unknown/<table>.<column>`` the keys that refer to nothing, and ``checked/<table>``,
+    from which clean and quarantined rows are written so that rows are compared and
     joined once. Returns one row per table: rows, copies, quarantined, published.
     """
     reports = []
     for name, raw in tables.items():
         path = f"{out_dir}/checked/{name}"
-        rows = checked_rows(name, tables)
+        rows = checked_rows(spark, name, tables, f"{out_dir}/unknown")
         rows.write.mode("overwrite").parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
         good = F.size("_failed") == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marquee.plans.publishing import answer_from_exports, publish_clean_catalog
+from marquee.plans.publishing import answer_from_exports, checked_rows, publish_clean_catalog
 from marquee.sources.text_files import write_tsv
 
 
@@ -31,3 +31,20 @@ def test_answer_takes_options_and_keeps_values(spark, tmp_folder):
         assert sorted(map(tuple, back.collect())) == sorted(rows)
         lines = [r.value for r in spark.read.text(f"{tmp_folder}/answer").collect()]
         assert ("a;b" in lines) == bool(options)
+
+
+def test_whole_rows_are_not_moved_to_find_unknown_keys(spark, tmp_folder):
+    """Made-up rows: the unknown keys are written once each, and joined in place however large the key tables are."""
+    titles = spark.range(200_000).selectExpr("concat('t', id) AS tconst")
+    ratings = spark.range(1_000).selectExpr("concat('t', id + 199990 - id % 2) AS tconst", "id % 7 AS numVotes")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        rows = checked_rows(spark, "title_ratings", {"title_basics": titles, "title_ratings": ratings}, tmp_folder)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        failed = {r.tconst for r in rows.where("size(_failed) > 0").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    unknown = [r[0] for r in spark.read.parquet(f"{tmp_folder}/title_ratings.tconst").collect()]
+    assert sorted(unknown) == sorted(failed) and len(failed) == 495
