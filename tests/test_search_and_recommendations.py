@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from marquee.plans.recommendations import person_title_recommendations
+from marquee.plans.recommendations import person_title_recommendations, related_titles
 from marquee.plans.title_search import title_search
 
 
@@ -60,3 +60,17 @@ def test_recommendations_find_hidden_credits(spark):
     assert not {(p, t) for p, titles in offers.items() for t in titles} & set(known)
     hits = sum(f"tt{title:07d}" in offers[f"nm{person:07d}"] for person, title in hidden.items())
     assert hits >= 60  # ten titles of co-workers picked at random would hold about ten
+
+
+def test_titles_offer_each_other_once_and_name_who_knows_them(spark):
+    """Made-up credits: "a" and "b" share two titles; "hub" is on every title, too busy to link any."""
+    rows = [("a", "t1"), ("a", "t2"), ("b", "t1"), ("b", "t2"), ("b", "t3"), *(("hub", f"t{n}") for n in range(1, 6))]
+    traits = spark.createDataFrame([(f"t{n}", [float(n)]) for n in range(1, 6)], "tconst string, traits array<float>")
+    found = related_titles(spark.createDataFrame(rows, "nconst string, tconst string"), traits, busiest=3).collect()
+    got = {r.tconst: sorted((t.tconst, t.traits[0], sorted(t.known_to)) for t in r.related) for r in found}
+    everyone = ["a", "b", "hub"]
+    assert got == {
+        "t1": [("t2", 2.0, everyone), ("t3", 3.0, ["b", "hub"])],
+        "t2": [("t1", 1.0, everyone), ("t3", 3.0, ["b", "hub"])],
+        "t3": [("t1", 1.0, ["b", "hub"]), ("t2", 2.0, ["b", "hub"])],
+    }
