@@ -13,8 +13,11 @@ strings stay text, and null is the control character U+0001.
 
 from __future__ import annotations
 
+from functools import partial
+from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,16 +47,25 @@ CSV_OPTIONS = {
 }
 
 
+# Header lines read at the same time.
+HEADER_JOBS = 16
+
+
 def _first_lines(spark: SparkSession, files: list[str]) -> list[str]:
-    """The first line of every file, one task each, which reads no further."""
-    lines = spark.sparkContext.hadoopFile(
-        ",".join(files),
-        "org.apache.hadoop.mapred.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-        conf={"mapreduce.input.fileinputformat.split.minsize": str(1 << 62)},
-    )
-    return lines.values().mapPartitions(lambda rows: [next(iter(rows), "")]).collect()
+    """The first line of every file, by small jobs that run side by side.
+
+    A query for one row stops after the first line. A Python function over the lines
+    would be sent the whole file, even if it takes one line only.
+    """
+
+    def first_line(file: str) -> str:
+        row = spark.read.text(file).select("value").first()
+        return row["value"] if row else ""
+
+    # Wrapped once per file, as jobs that run at the same time must not share their properties.
+    jobs = [inheritable_thread_target(spark)(partial(first_line, file)) for file in files]
+    with ThreadPool(HEADER_JOBS) as pool:
+        return pool.map(lambda job: job(), jobs, chunksize=1)
 
 
 def read_tsv(
@@ -62,8 +74,8 @@ def read_tsv(
     """Read a tab-separated export (a file, a folder of shards or a glob), all columns text
     unless ``schema`` is given.
 
-    Columns are bound by header name. Shards may order them differently; one job reads
-    the header lines of all shards first, and shards with other names raise an error. With a
+    Columns are bound by header name. Shards may order them differently; the header lines
+    of all shards are read first, and shards with other names raise an error. With a
     ``schema`` every header must name its columns in its order, or reading fails.
     """
     settings = {**TSV_READ_OPTIONS, **options}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 
 from marquee.sources.catalog import type_table
@@ -61,6 +62,16 @@ def test_shards_in_different_column_orders(spark, tmp_folder):
     assert got == {"tt1": "10", "tt2": "20"}
 
 
+def test_header_lines_are_read_without_the_rest(spark, tmp_folder):
+    # Made up for the test: the second half of each shard is cut off on purpose, so reading it all would fail.
+    rows = "".join(f"{i}\t{hashlib.sha256(b'%d' % i).hexdigest()}\n" for i in range(100_000))
+    whole = gzip.compress(f"key\tvalue\n{rows}".encode())
+    for name in ("a", "b"):
+        with open(os.path.join(tmp_folder, f"{name}.tsv.gz"), "wb") as out:
+            out.write(whole[: len(whole) // 2])
+    assert read_tsv(spark, tmp_folder).columns == ["key", "value"]
+
+
 def test_csv_keeps_empty_strings_and_nulls_apart(spark, tmp_folder):
     rows = [("", None), (None, ""), ("\\N", ' "a", b\nc '), (None, None), ("", "")]
     df = spark.createDataFrame(rows, "a string, b string")
